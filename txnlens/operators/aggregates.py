@@ -50,7 +50,10 @@ def merge_merchant_partials(a: DataFrame, b: DataFrame, merchant: str = "merchan
 def rates_from_partials(partials: DataFrame, merchant: str = "merchant") -> DataFrame:
     """merchant_risk columns from partial sums, with the same arithmetic as ``avg``."""
     label_mean = F.col("label_sum").cast("double") / F.col("label_rows").cast("double")
-    amount_mean = (F.col("amount_sum") / F.col("amount_rows").cast(T.DecimalType(20, 0))).cast(MEAN_AMOUNT_TYPE)
+    # Same division as Spark's avg: DECIMAL(22,2) sum over a DECIMAL(20,0) count.
+    amount_mean = (
+        F.col("amount_sum").cast(AMOUNT_SUM_TYPE) / F.col("amount_rows").cast(T.DecimalType(20, 0))
+    ).cast(MEAN_AMOUNT_TYPE)
     return partials.select(
         F.col(merchant).alias("merchant"),
         F.col("rows").alias("total_transactions"),

@@ -11,6 +11,15 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def table_glob(data_dir: str, name: str) -> str:
+    """A glob matching exactly table ``name``, usable as a file-stream source path.
+
+    File stream sources need a directory or a glob; the glob also works when
+    the table is a single Parquet file.
+    """
+    return f"{data_dir.rstrip('/')}/{name}[.]parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` of ``data_dir``; filters and projections reach the scan."""
     return spark.read.parquet(table_path(data_dir, name))

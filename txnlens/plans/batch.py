@@ -9,8 +9,77 @@ from txnlens.functions.classify import amount_bucket as amount_bucket_col
 from txnlens.functions.classify import risk_level as risk_level_col
 from txnlens.functions.masking import mask_account_number, mask_user_name
 from txnlens.operators import aggregates, cleaning, enrichment, rolling
+from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
 
+STAGING_COLUMNS_SQL = (
+    "transaction_id, user_name, account_number, amount, merchant, transaction_type, location, "
+    "timestamp, is_fraud, ingested_at"
+)
+
+MERCHANT_FRAUD_RATES_SQL = sqltext.merchant_risk("staging_txns")
+
+CLEANED_MERCHANT_RISK_SQL = sqltext.merchant_risk(sqltext.cleaned("staging_txns"))
+
+MERCHANTS_BY_RISK_SQL = f"""
+SELECT *, CAST(rank() OVER (ORDER BY fraud_rate_pct DESC NULLS LAST) AS INTEGER) AS rank
+FROM ({CLEANED_MERCHANT_RISK_SQL}) AS m
+"""
+
+DATASET_SUMMARY_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(is_fraud) AS BIGINT) AS fraud_transactions,
+       {sqltext.half_up_double("avg(is_fraud) * 100", 1)} AS fraud_pct,
+       CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       {sqltext.mean_amount(f"sum({sqltext.cents()})", "count(amount)")} AS avg_amount
+FROM txn_history
+"""
+
+PREVIEW_ROWS_SQL = f"""
+SELECT transaction_id, user_name, account_number,
+       {sqltext.USER_TOKEN} AS masked_user_name, {sqltext.ACCOUNT_TOKEN} AS masked_account_number
+FROM staging_txns ORDER BY transaction_id LIMIT 3
+"""
+
+ROLLING_7D_VOLUME_SQL = f"""
+SELECT transaction_id, account_number, timestamp,
+       CASE WHEN account_number IS NOT NULL AND timestamp IS NOT NULL THEN CAST(count(*) OVER w AS BIGINT) END AS txn_count_7d,
+       CASE WHEN account_number IS NOT NULL AND timestamp IS NOT NULL THEN CAST(sum(amount) OVER w AS DECIMAL(22,2)) END AS amount_7d
+FROM {sqltext.cleaned("staging_txns")} AS c
+WINDOW w AS (PARTITION BY account_number ORDER BY timestamp
+             RANGE BETWEEN INTERVAL '604799999999 microseconds' PRECEDING AND CURRENT ROW)
+"""
+
+FILTER_POSITIVE_AMOUNT_SQL = "SELECT * FROM staging_txns WHERE amount > 0"
+
+FILTER_ID_PRESENT_SQL = "SELECT * FROM txn_history WHERE transaction_id IS NOT NULL"
+
+RISK_LEVEL_SQL = f"SELECT transaction_id, amount, {sqltext.RISK_LEVEL} AS risk_level FROM staging_txns"
+
+AMOUNT_BUCKET_SQL = f"SELECT transaction_id, amount, {sqltext.AMOUNT_BUCKET} AS amount_bucket FROM staging_txns"
+
+ENRICH_TRANSACTIONS_SQL = (
+    f"SELECT {STAGING_COLUMNS_SQL}, {sqltext.RISK_LEVEL} AS risk_level, "
+    f"{sqltext.AMOUNT_BUCKET} AS amount_bucket FROM staging_txns"
+)
+
+RISK_BUCKET_MATRIX_SQL = f"""
+SELECT {sqltext.RISK_LEVEL} AS risk_level, {sqltext.AMOUNT_BUCKET} AS amount_bucket,
+       CAST(count(*) AS BIGINT) AS transactions, CAST(sum(is_fraud) AS BIGINT) AS fraud_count
+FROM {sqltext.cleaned("staging_txns")} AS c
+GROUP BY 1, 2
+"""
+
+STAGING_KEY_CHECK_SQL = """
+WITH k AS (SELECT transaction_id, count(*) AS n FROM staging_txns GROUP BY transaction_id)
+SELECT CAST(coalesce(sum(n), 0) AS BIGINT) AS rows,
+       CAST(coalesce(sum(CASE WHEN transaction_id IS NULL THEN n END), 0) AS BIGINT) AS null_ids,
+       CAST(count(*) FILTER (WHERE transaction_id IS NOT NULL AND n > 1) AS BIGINT) AS repeated_ids,
+       coalesce(sum(CASE WHEN transaction_id IS NULL THEN n END), 0) = 0
+         AND count(*) FILTER (WHERE transaction_id IS NOT NULL AND n > 1) = 0 AS passed
+FROM k
+"""
+
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_txns")

@@ -15,11 +15,30 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators import aggregates, cleaning, enrichment
+from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
 from txnlens.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
+ETL_MERCHANT_RISK_SQL = sqltext.merchant_risk(sqltext.cleaned("staging_txns"))
+
+PUBLISHED_CLEAN_TRANSACTIONS_SQL = f"""
+SELECT transaction_id, user_name, account_number, amount, merchant, transaction_type, location,
+       timestamp, is_fraud, ingested_at, {sqltext.RISK_LEVEL} AS risk_level, {sqltext.AMOUNT_BUCKET} AS amount_bucket
+FROM {sqltext.cleaned("staging_txns")} AS c
+"""
+
+ROW_COUNTS_SQL = f"""
+SELECT 'raw_read' AS stage, CAST(count(*) AS BIGINT) AS rows FROM staging_txns
+UNION ALL
+SELECT 'clean_transactions', CAST(count(*) AS BIGINT) FROM {sqltext.cleaned("staging_txns")} AS c
+UNION ALL
+SELECT 'merchant_risk',
+       CAST(count(DISTINCT merchant) + max(CASE WHEN merchant IS NULL THEN 1 ELSE 0 END) AS BIGINT)
+FROM {sqltext.cleaned("staging_txns")} AS c2
+"""
+
 
 @dataclass
 class EtlRun:

@@ -22,6 +22,40 @@ from txnlens.workspace import run_dir
 
 log = logging.getLogger(__name__)
 
+ONE_HOT_TYPE_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY category) - 1 AS INTEGER) AS position, category,
+       row_number() OVER (ORDER BY category) = 1 AS dropped
+FROM (SELECT DISTINCT transaction_type AS category FROM txn_history WHERE transaction_type IS NOT NULL) AS c
+"""
+
+SELECT_FEATURES_SQL = "SELECT CAST(0 AS INTEGER) AS position, 'amount' AS feature"
+
+# The fixed stand-in rule: predict fraud when the amount is above 5000.
+RULE_CLASSIFICATION_REPORT_SQL = """
+WITH c AS (
+  SELECT count(*) FILTER (WHERE is_fraud = 1 AND amount > 5000) AS tp,
+         count(*) FILTER (WHERE is_fraud = 0 AND amount > 5000) AS fp,
+         count(*) FILTER (WHERE is_fraud = 1 AND NOT amount > 5000) AS fn,
+         count(*) FILTER (WHERE is_fraud = 0 AND NOT amount > 5000) AS tn
+  FROM staging_txns WHERE is_fraud IS NOT NULL AND amount IS NOT NULL
+), m AS (
+  SELECT coalesce(tn / nullif(tn + fn, 0), 0.0) AS p0, coalesce(tn / nullif(tn + fp, 0), 0.0) AS r0,
+         coalesce(tp / nullif(tp + fp, 0), 0.0) AS p1, coalesce(tp / nullif(tp + fn, 0), 0.0) AS r1,
+         tn + fp AS s0, tp + fn AS s1, tp + fn + tn + fp AS n,
+         coalesce((tp + tn) / nullif(tp + fn + tn + fp, 0), 0.0) AS acc
+  FROM c
+), f AS (
+  SELECT *, coalesce(2 * p0 * r0 / nullif(p0 + r0, 0), 0.0) AS f0, coalesce(2 * p1 * r1 / nullif(p1 + r1, 0), 0.0) AS f1
+  FROM m
+)
+SELECT '0' AS row, p0 AS precision, r0 AS recall, f0 AS f1, CAST(s0 AS BIGINT) AS support FROM f
+UNION ALL SELECT '1', p1, r1, f1, CAST(s1 AS BIGINT) FROM f
+UNION ALL SELECT 'accuracy', NULL, NULL, acc, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'macro avg', (p0 + p1) / 2, (r0 + r1) / 2, (f0 + f1) / 2, CAST(n AS BIGINT) FROM f
+UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0.0),
+  coalesce((r0 * s0 + r1 * s1) / nullif(n, 0), 0.0), coalesce((f0 * s0 + f1 * s1) / nullif(n, 0), 0.0), CAST(n AS BIGINT) FROM f
+"""
+
 
 @dataclass
 class TrainingRun:

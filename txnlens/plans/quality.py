@@ -5,8 +5,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import masking, quality
+from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
 
+_NULL_IDS = "count(*) FILTER (WHERE transaction_id IS NULL)"
+_AMOUNTS = "count(*) FILTER (WHERE amount <= 0)"
+_ACCOUNTS = "count(*) FILTER (WHERE account_number IS NOT NULL AND NOT starts_with(account_number, 'ACC_'))"
+_NAMES = "count(*) FILTER (WHERE user_name IS NOT NULL AND NOT starts_with(user_name, 'USER_'))"
+_RATE = "avg(CAST(is_fraud AS DOUBLE))"
+
+
+def _check_sql(name: str, measure: str, table: str, is_rate: bool = False) -> str:
+    observed = measure if is_rate else f"CAST({measure} AS BIGINT)"
+    passed = f"coalesce({measure} > 0 AND {measure} < 0.5, false)" if is_rate else f"{measure} = 0"
+    return f"SELECT '{name}' AS check, {observed} AS observed, {passed} AS passed FROM {table}"
+
+
+def _report_sql(table: str) -> str:
+    parts = [
+        ("no_null_transaction_ids", _NULL_IDS, False),
+        ("no_negative_amounts", _AMOUNTS, False),
+        ("pii_masked_accounts", _ACCOUNTS, False),
+        ("pii_masked_names", _NAMES, False),
+        ("fraud_rate_reasonable", _RATE, True),
+    ]
+    selects = []
+    for name, measure, is_rate in parts:
+        passed = f"coalesce({measure} > 0 AND {measure} < 0.5, false)" if is_rate else f"{measure} = 0"
+        selects.append(f"SELECT '{name}' AS check, CAST({measure} AS DOUBLE) AS observed, {passed} AS passed FROM {table}")
+    return "\nUNION ALL\n".join(selects)
+
+
+CHECK_NULL_IDS_SQL = _check_sql("no_null_transaction_ids", _NULL_IDS, "masked_extract")
+CHECK_AMOUNTS_SQL = _check_sql("no_negative_amounts", _AMOUNTS, "masked_extract")
+CHECK_ACCOUNTS_MASKED_SQL = _check_sql("pii_masked_accounts", _ACCOUNTS, "masked_extract")
+CHECK_NAMES_MASKED_SQL = _check_sql("pii_masked_names", _NAMES, "masked_extract")
+CHECK_FRAUD_RATE_SQL = _check_sql("fraud_rate_reasonable", _RATE, "masked_extract", is_rate=True)
+QUALITY_GATE_SQL = _report_sql("masked_extract")
+STRICT_PRECHECK_SQL = (
+    _check_sql("no_null_transaction_ids", _NULL_IDS, "staging_txns")
+    + "\nUNION ALL\n"
+    + _check_sql("no_negative_amounts", _AMOUNTS, "staging_txns")
+)
+HISTORY_QUALITY_GATE_SQL = _report_sql(
+    f"(SELECT transaction_id, {sqltext.USER_TOKEN} AS user_name, {sqltext.ACCOUNT_TOKEN} AS account_number, "
+    "amount, is_fraud FROM txn_history) AS masked"
+)
+
 
 def masked_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "masked_extract")

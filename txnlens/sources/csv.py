@@ -2,7 +2,7 @@
 
 No type inference: account numbers keep leading zeros and stay strings.
 Timestamps are written with six fractional digits (Spark's default cuts to
-milliseconds), empty strings are written quoted so they read back apart from
+milliseconds), spaces around values are kept, empty strings are written quoted so they read back apart from
 NULL, and embedded commas and quotes are escaped by doubling.
 """
 
@@ -24,6 +24,9 @@ _CSV_OPTIONS = {
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
+    # The writer trims spaces around values unless told not to; text is kept as stored.
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
 }
 
 

@@ -13,6 +13,82 @@ from txnlens.sources.tables import read_table
 from txnlens.streaming.store import KeyedStore
 from txnlens.workspace import run_dir
 
+_TEXT_FIELDS = ["transaction_id", "user_name", "account_number", "merchant", "transaction_type", "location"]
+_ALL_FIELDS = _TEXT_FIELDS[:3] + ["amount"] + _TEXT_FIELDS[3:] + ["timestamp", "is_fraud"]
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+
+_TEXT_OK = " AND ".join(f"coalesce(json_type(value, '$.{c}') IN ('VARCHAR', 'NULL'), false)" for c in _TEXT_FIELDS)
+_MISSING = " OR ".join(f"json_type(value, '$.{c}') IS NULL" for c in _ALL_FIELDS)
+_AMOUNT = "TRY_CAST(json_extract(value, '$.amount') AS VARCHAR)"
+_TS_TEXT = "json_extract_string(value, '$.timestamp')"
+_TS = f"TRY_CAST({_TS_TEXT} AS TIMESTAMPTZ)"
+_LABEL = "TRY_CAST(json_extract(value, '$.is_fraud') AS VARCHAR)"
+
+# Every message with its verdict: the first rule it breaks, or NULL when accepted.
+MESSAGE_VERDICTS_SQL = f"""
+SELECT log_offset, publish_ts, value,
+  CASE
+    WHEN value IS NULL OR NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT' THEN 'malformed'
+    WHEN {_MISSING} THEN 'missing_field'
+    WHEN json_type(value, '$.transaction_id') = 'NULL' THEN 'null_key'
+    WHEN NOT ({_TEXT_OK})
+      OR NOT (json_type(value, '$.amount') = 'NULL'
+              OR (json_type(value, '$.amount') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+                  AND TRY_CAST({_AMOUNT} AS DECIMAL(12,2)) IS NOT NULL))
+      OR NOT (json_type(value, '$.timestamp') = 'NULL'
+              OR (json_type(value, '$.timestamp') = 'VARCHAR' AND regexp_matches({_TS_TEXT}, '{_ISO}')
+                  AND {_TS} IS NOT NULL))
+      OR NOT (json_type(value, '$.is_fraud') = 'NULL'
+              OR (json_type(value, '$.is_fraud') IN ('BIGINT', 'UBIGINT') AND TRY_CAST({_LABEL} AS SMALLINT) IS NOT NULL))
+    THEN 'bad_value'
+  END AS reason
+FROM txn_messages
+"""
+
+# Accepted messages with their nine typed fields.
+ACCEPTED_MESSAGES_SQL = f"""
+SELECT json_extract_string(value, '$.transaction_id') AS transaction_id,
+       json_extract_string(value, '$.user_name') AS user_name,
+       json_extract_string(value, '$.account_number') AS account_number,
+       TRY_CAST({_AMOUNT} AS DECIMAL(12,2)) AS amount,
+       json_extract_string(value, '$.merchant') AS merchant,
+       json_extract_string(value, '$.transaction_type') AS transaction_type,
+       json_extract_string(value, '$.location') AS location,
+       {_TS} AS timestamp,
+       TRY_CAST({_LABEL} AS SMALLINT) AS is_fraud,
+       log_offset
+FROM ({MESSAGE_VERDICTS_SQL}) AS v
+WHERE reason IS NULL
+"""
+
+DECODE_EVENTS_JSON_SQL = f"""
+SELECT v.log_offset, v.reason IS NULL AS decoded,
+       a.transaction_id, a.user_name, a.account_number, a.amount, a.merchant, a.transaction_type,
+       a.location, a.timestamp, a.is_fraud
+FROM ({MESSAGE_VERDICTS_SQL}) AS v LEFT JOIN ({ACCEPTED_MESSAGES_SQL}) AS a USING (log_offset)
+"""
+
+INGEST_REJECTS_SQL = f"SELECT log_offset, reason, value FROM ({MESSAGE_VERDICTS_SQL}) AS v WHERE reason IS NOT NULL"
+
+PROJECT_EVENT_FIELDS_SQL = f"""
+SELECT log_offset,
+       list_filter({_ALL_FIELDS!r}::VARCHAR[], lambda k: NOT list_contains(json_keys(value), k)) AS missing_fields,
+       list_sort(list_distinct(list_filter(json_keys(value), lambda k: NOT list_contains({_ALL_FIELDS!r}::VARCHAR[], k)))) AS extra_fields
+FROM txn_messages
+WHERE value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
+"""
+
+NEW_ROWS_ONLY_SQL = f"""
+SELECT * FROM ({ACCEPTED_MESSAGES_SQL}) AS a
+WHERE NOT EXISTS (SELECT 1 FROM staging_txns s WHERE s.transaction_id = a.transaction_id)
+"""
+
+# First accepted arrival per id among messages whose id is not stored.
+FIRST_NEW_ARRIVALS_SQL = f"""
+SELECT * FROM ({NEW_ROWS_ONLY_SQL}) AS n
+QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY log_offset) = 1
+"""
+
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "txn_messages")

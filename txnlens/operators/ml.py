@@ -110,6 +110,28 @@ def labelled_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(LABEL).isNotNull() & F.col("amount").isNotNull())
 
 
+def _input_name(feature: str) -> str:
+    """Assembler input column for a feature.
+
+    Category names may differ only in case ('Purchase', 'purchase'), which
+    Spark's case-insensitive resolution would confuse, so inputs carry the
+    hex of the feature name's UTF-8 bytes.
+    """
+    return "_f_" + feature.encode("utf-8").hex()
+
+
+def _feature_name(input_name: str) -> str:
+    return bytes.fromhex(input_name[len("_f_"):]).decode("utf-8")
+
+
+def _feature_expr(feature: str, categories: list[str]) -> str:
+    """SQL for one feature, written from its definition so no name lookup is ambiguous."""
+    for c in categories[1:]:
+        if feature == indicator_name(c):
+            return f"CAST(coalesce(`{TYPE_COLUMN}` = {_sql_string(c)}, false) AS DOUBLE)"
+    return f"CAST(`{feature}` AS DOUBLE)"
+
+
 def training_pipeline(
     categories: list[str],
     features: list[str],
@@ -119,11 +141,11 @@ def training_pipeline(
 ) -> Pipeline:
     """Encode, cast, assemble and fit weighted boosted trees."""
     settings = {**TREE_SETTINGS, **tree_overrides}
-    casts = ", ".join(f"CAST(`{c}` AS DOUBLE) AS `_f_{c}`" for c in features)
+    casts = ", ".join(f"{_feature_expr(c, categories)} AS `{_input_name(c)}`" for c in features)
     weight = f"CASE WHEN `{LABEL}` = 1 THEN {fraud_weight} ELSE 1.0 END AS `{WEIGHT}`"
     label = f"CAST(`{LABEL}` AS DOUBLE) AS `_label`"
     prepare = SQLTransformer(statement=f"SELECT *, {casts}, {weight}, {label} FROM __THIS__")
-    assembler = VectorAssembler(inputCols=[f"_f_{c}" for c in features], outputCol="_features", handleInvalid="keep")
+    assembler = VectorAssembler(inputCols=[_input_name(c) for c in features], outputCol="_features", handleInvalid="keep")
     gbt = GBTClassifier(
         featuresCol="_features",
         labelCol="_label",
@@ -149,7 +171,7 @@ def fit_fraud_model(
 def model_features(model: PipelineModel) -> list[str]:
     """Ordered feature names the model was trained on."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
-    return [c[len("_f_"):] for c in assembler.getInputCols()]
+    return [_feature_name(c) for c in assembler.getInputCols()]
 
 
 def score_transactions(model: PipelineModel, df: DataFrame, keep: list[str] | None = None) -> DataFrame:

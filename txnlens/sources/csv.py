@@ -2,8 +2,8 @@
 
 No type inference: account numbers keep leading zeros and stay strings.
 Timestamps are written with six fractional digits (Spark's default cuts to
-milliseconds), spaces around values are kept, empty strings are written quoted so they read back apart from
-NULL, and embedded commas and quotes are escaped by doubling.
+milliseconds), spaces around values are kept, NULL is written as an empty field and the
+empty string quoted (""), so the two read back apart, and embedded commas and quotes are escaped by doubling.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ _CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
     "nullValue": "",
-    "emptyValue": '""',
     "timestampFormat": CSV_TIMESTAMP_FORMAT,
     "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
     "encoding": "UTF-8",
@@ -42,7 +41,14 @@ def read_transactions_csv(
     makes each file a single split.
     """
     schema = base_schema(timestamp_type or T.TimestampNTZType())
-    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("mode", "FAILFAST")
+    reader = (
+        spark.read.schema(schema)
+        .options(**_CSV_OPTIONS)
+        # NULL is an unquoted empty field and "" an empty string. Spark turns every value equal to
+        # nullValue into NULL, so on reading nullValue names a character that text never holds.
+        .option("nullValue", "\u0000")
+        .option("mode", "FAILFAST")
+    )
     if multi_line:
         reader = reader.option("multiLine", "true")
     return reader.csv(path)

@@ -46,98 +46,76 @@ def parsed_body(value: Column) -> Column:
     return F.try_parse_json(value)
 
 
-def _field(body: Column, name: str) -> Column:
+def field(body: Column, name: str) -> Column:
+    """One field as a VARIANT: SQL NULL when the key is absent, a variant null for JSON null."""
     return F.variant_get(body, f"$.{name}", "variant")
 
 
-def _json_type(body: Column, name: str) -> Column:
-    """Type name of one field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID for null, ..."""
-    return F.schema_of_variant(_field(body, name))
+def json_type(field_variant: Column) -> Column:
+    """Type name of a field: STRING, BIGINT, DECIMAL(p,s), DOUBLE, VOID (JSON null); NULL if absent."""
+    return F.schema_of_variant(field_variant)
 
 
 def is_object(body: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(body).startswith("OBJECT<"), F.lit(False))
+    """True when the body is a JSON object (an empty object included)."""
+    return F.try_variant_get(body, "$", "map<string,variant>").isNotNull()
 
 
-def missing_keys(body: Column) -> Column:
-    """True when any of the nine record keys is absent from the object."""
-    absent = [_field(body, c).isNull() for c in BASE_COLUMNS]
-    out = absent[0]
-    for a in absent[1:]:
-        out = out | a
-    return out
-
-
-def _timestamp_text_ok(text: Column) -> Column:
+def timestamp_text_ok(text: Column) -> Column:
     return text.rlike(ISO_DATETIME_PATTERN)
 
 
-def _timestamp_as_instant(text: Column) -> Column:
+def timestamp_as_instant(text: Column) -> Column:
     """An ISO text as an instant; no offset means UTC, so the session zone never applies."""
     with_zone = F.when(text.rlike(ISO_OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
-    return F.try_to_timestamp(with_zone).cast("timestamp")
-
+    return F.when(timestamp_text_ok(text), F.try_to_timestamp(with_zone).cast("timestamp"))
 
-def decoded_amount(body: Column) -> Column:
-    return F.try_variant_get(body, "$.amount", "decimal(12,2)")
 
+def typed_value(field_variant: Column, name: str) -> Column:
+    """The field cast to its staging type; NULL when it cannot be cast."""
+    if name == "amount":
+        return F.try_variant_get(field_variant, "$", "decimal(12,2)")
+    if name == "is_fraud":
+        return F.try_variant_get(field_variant, "$", "smallint")
+    text = F.try_variant_get(field_variant, "$", "string")
+    if name == "timestamp":
+        return timestamp_as_instant(text)
+    return text
 
-def decoded_timestamp(body: Column) -> Column:
-    text = F.try_variant_get(body, "$.timestamp", "string")
-    return F.when(_timestamp_text_ok(text), _timestamp_as_instant(text))
 
+def value_ok(name: str, jtype: Column, typed: Column) -> Column:
+    """Whether one present field holds an allowed JSON type and value (JSON null allowed)."""
+    if name in TEXT_COLUMNS:
+        return jtype.isin("STRING", "VOID")
+    if name == "amount":
+        return (jtype == "VOID") | ((jtype.isin(*_NUMBER_TYPES) | jtype.startswith("DECIMAL")) & typed.isNotNull())
+    if name == "timestamp":
+        return (jtype == "VOID") | ((jtype == "STRING") & typed.isNotNull())
+    return (jtype == "VOID") | (jtype.isin(*_INTEGER_TYPES) & typed.isNotNull())
 
-def decoded_label(body: Column) -> Column:
-    return F.try_variant_get(body, "$.is_fraud", "smallint")
 
+def reject_reason(obj: Column, jtypes: dict[str, Column], typed: dict[str, Column]) -> Column:
+    """The first rule a body breaks, or NULL when it is accepted.
 
-def values_ok(body: Column) -> Column:
-    """True when every field holds a value of its allowed JSON type (nulls allowed)."""
-    checks = []
-    for c in TEXT_COLUMNS:
-        t = _json_type(body, c)
-        checks.append(t.isin("STRING", "VOID"))
-    amount_t = _json_type(body, "amount")
-    checks.append(
-        (amount_t == "VOID")
-        | ((amount_t.isin(*_NUMBER_TYPES) | amount_t.startswith("DECIMAL")) & decoded_amount(body).isNotNull())
-    )
-    ts_t = _json_type(body, "timestamp")
-    checks.append((ts_t == "VOID") | ((ts_t == "STRING") & decoded_timestamp(body).isNotNull()))
-    label_t = _json_type(body, "is_fraud")
-    checks.append((label_t == "VOID") | (label_t.isin(*_INTEGER_TYPES) & decoded_label(body).isNotNull()))
-    out = checks[0]
-    for c in checks[1:]:
-        out = out & c
-    return F.coalesce(out, F.lit(False))
-
-
-def reject_reason(body: Column) -> Column:
-    """The first rule a body breaks, or NULL when it is accepted."""
-    key_null = F.variant_get(body, "$.transaction_id", "string").isNull()
+    ``obj`` says whether the body is an object; ``jtypes`` and ``typed`` hold
+    each record field's JSON type and typed value.
+    """
+    missing = None
+    for c in BASE_COLUMNS:
+        m = jtypes[c].isNull()
+        missing = m if missing is None else (missing | m)
+    ok = None
+    for c in BASE_COLUMNS:
+        v = value_ok(c, jtypes[c], typed[c])
+        ok = v if ok is None else (ok & v)
     return (
-        F.when(~is_object(body), F.lit(MALFORMED))
-        .when(missing_keys(body), F.lit(MISSING_FIELD))
-        .when(key_null, F.lit(NULL_KEY))
-        .when(~values_ok(body), F.lit(BAD_VALUE))
+        F.when(~obj, F.lit(MALFORMED))
+        .when(missing, F.lit(MISSING_FIELD))
+        .when(jtypes["transaction_id"] == "VOID", F.lit(NULL_KEY))
+        .when(~F.coalesce(ok, F.lit(False)), F.lit(BAD_VALUE))
     )
 
 
-def decoded_fields(body: Column) -> dict[str, Column]:
-    """The nine typed fields of a body; meaningful only for accepted bodies."""
-    out: dict[str, Column] = {}
-    for c in BASE_COLUMNS:
-        if c == "amount":
-            out[c] = decoded_amount(body)
-        elif c == "timestamp":
-            out[c] = decoded_timestamp(body)
-        elif c == "is_fraud":
-            out[c] = decoded_label(body)
-        else:
-            out[c] = F.try_variant_get(body, f"$.{c}", "string")
-    return out
-
-
 def encode_event(columns: list[str] | None = None) -> Column:
     """One JSON object per row with the record fields in order.
 

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlens.workspace import shared_dir
+
 MERCHANT_RISK_COLUMNS = ["merchant", "total_transactions", "fraud_count", "fraud_rate_pct", "avg_amount"]
 
 # Spark averages a DECIMAL(12,2) to DECIMAL(16,6) (half up), which is then rounded to 2 places.
@@ -84,7 +86,11 @@ def rank_by_fraud_rate(merchant_risk: DataFrame) -> DataFrame:
     Ties share a rank; NULL rates rank after every non-NULL rate. The rank is
     computed on the table of distinct rates (bounded by the rounding), which is
     broadcast back to the merchants, so no task ever holds every merchant.
+    The merchant table is read twice, so it is checkpointed first (one row per
+    merchant): both reads then see the same rows.
     """
+    shared_dir(merchant_risk.sparkSession)
+    merchant_risk = merchant_risk.checkpoint(eager=True)
     rates = merchant_risk.groupBy("fraud_rate_pct").agg(F.count(F.lit(1)).alias("_merchants"))
     higher = Window.orderBy(F.col("fraud_rate_pct").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     ranks = rates.select(

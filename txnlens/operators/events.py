@@ -17,20 +17,36 @@ def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | N
     """One row per message: ``keep`` columns, ``decoded``, ``reason`` and the nine typed fields.
 
     ``decoded`` is true for accepted messages; for the others ``reason`` names
-    the first rule broken and all nine fields are NULL.
+    the first rule broken and all nine fields are NULL. The body is parsed
+    once and each field is looked up once; later steps reuse those columns.
     """
     keep = ["log_offset"] if keep is None else keep
-    body = ev.parsed_body(F.col(value))
-    with_body = messages.select(*keep, F.col(value).alias("_value"), body.alias("_body"))
-    reason = ev.reject_reason(F.col("_body"))
-    staged = with_body.select(*keep, "_value", "_body", reason.alias("reason"))
+    parsed = messages.select(*keep, F.col(value).alias("_value"), ev.parsed_body(F.col(value)).alias("_body"))
+    looked_up = parsed.select(
+        *keep,
+        "_value",
+        ev.is_object(F.col("_body")).alias("_obj"),
+        *[ev.field(F.col("_body"), c).alias(f"_v_{c}") for c in BASE_COLUMNS],
+    )
+    typed = looked_up.select(
+        *keep,
+        "_value",
+        "_obj",
+        *[ev.json_type(F.col(f"_v_{c}")).alias(f"_t_{c}") for c in BASE_COLUMNS],
+        *[ev.typed_value(F.col(f"_v_{c}"), c).alias(f"_x_{c}") for c in BASE_COLUMNS],
+    )
+    reason = ev.reject_reason(
+        F.col("_obj"),
+        {c: F.col(f"_t_{c}") for c in BASE_COLUMNS},
+        {c: F.col(f"_x_{c}") for c in BASE_COLUMNS},
+    )
+    judged = typed.select(*keep, "_value", *[f"_x_{c}" for c in BASE_COLUMNS], reason.alias("reason"))
     ok = F.col("reason").isNull()
-    fields = ev.decoded_fields(F.col("_body"))
-    return staged.select(
+    return judged.select(
         *keep,
         ok.alias("decoded"),
         "reason",
-        *[F.when(ok, fields[c]).alias(c) for c in BASE_COLUMNS],
+        *[F.when(ok, F.col(f"_x_{c}")).alias(c) for c in BASE_COLUMNS],
         F.col("_value").alias(value),
     )
 

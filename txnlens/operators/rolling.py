@@ -7,11 +7,20 @@ results; a NULL account or time gives NULL.
 A plain ``Window.partitionBy(account)`` would send every row of a hot account
 to one task. Instead the volume is written as a difference of prefix sums,
 ``prefix(t) - prefix(t - span)``, where ``prefix(x)`` counts the account's rows
-with t' <= x. Prefixes are evaluated in (account, time bucket) partitions, so
-the largest task holds one account's rows of one bucket, and the totals of
-earlier buckets come from a small per-(account, bucket) table. Each row is
-seen twice (as a data point at t and a probe at t - span) and the two prefixes
-meet again in one aggregate on the row's unique key.
+with t' <= x:
+
+1. each row yields a data point at t and a probe at t - span (one pass, two
+   rows out);
+2. points and probes are partitioned by (account, time bucket) and a running
+   sum inside the bucket gives the part of each prefix that falls in the
+   bucket, so the largest task holds one account's rows of one bucket;
+3. the totals of earlier buckets come from a per-(account, bucket) table,
+   which partial aggregation makes small, and are added on;
+4. point and probe meet again in one aggregate on the row's unique key.
+
+The narrow input (key, account, time, amount) is checkpointed first: it is
+read twice, and both reads must see the same rows even when the input was
+chosen arbitrarily (as de-duplication does) or executors are lost.
 """
 
 from __future__ import annotations
@@ -20,8 +29,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlens.workspace import shared_dir
+
 MICROS_PER_SECOND = 1_000_000
 SUM_TYPE = T.DecimalType(22, 2)
+AMOUNT_TYPE = T.DecimalType(12, 2)
 
 
 def rolling_volume(
@@ -34,16 +46,23 @@ def rolling_volume(
     bucket_seconds: int = 3600,
     count_name: str = "txn_count_7d",
     amount_name: str = "amount_7d",
+    checkpoint: bool = True,
 ) -> DataFrame:
     """Trailing ``days``-day count and amount per account, one row per input row.
 
     ``key`` must be unique among the rows (cleaned transactions are). The
     bucket width bounds the largest partition and may be any positive number
-    of seconds; results do not depend on it.
+    of seconds; results do not depend on it. ``checkpoint`` needs the
+    session's checkpoint folder.
     """
     span = days * 86_400 * MICROS_PER_SECOND
     width = bucket_seconds * MICROS_PER_SECOND
-    rows = df.select(key, account, time, amount)
+    rows = df.select(key, account, time, F.col(amount).cast(AMOUNT_TYPE).alias(amount))
+    if checkpoint:
+        shared_dir(df.sparkSession)
+        rows = rows.checkpoint(eager=True)
+    time_type = rows.schema[time].dataType
+
     complete = rows.where(F.col(account).isNotNull() & F.col(time).isNotNull())
     incomplete = rows.where(F.col(account).isNull() | F.col(time).isNull()).select(
         key,
@@ -54,28 +73,29 @@ def rolling_volume(
     )
 
     micros = F.unix_micros(F.col(time).cast("timestamp"))
-    points = complete.select(
-        F.col(key).alias("_key"),
-        F.col(account).alias("_acct"),
+
+    def bucket(at):
+        return F.floor(at / F.lit(width)).cast("bigint")
+
+    point = F.struct(
         micros.alias("_at"),
         F.col(time).alias("_time"),
         F.lit(1).cast("bigint").alias("_is_row"),
-        F.col(amount).cast(T.DecimalType(12, 2)).alias("_amt"),
+        F.col(amount).alias("_amt"),
         F.lit(0).alias("_probe"),
     )
-    probes = complete.select(
-        F.col(key).alias("_key"),
-        F.col(account).alias("_acct"),
+    probe = F.struct(
         (micros - F.lit(span)).alias("_at"),
-        F.lit(None).cast(complete.schema[time].dataType).alias("_time"),
+        F.lit(None).cast(time_type).alias("_time"),
         F.lit(0).cast("bigint").alias("_is_row"),
-        F.lit(None).cast(T.DecimalType(12, 2)).alias("_amt"),
+        F.lit(None).cast(AMOUNT_TYPE).alias("_amt"),
         F.lit(1).alias("_probe"),
     )
-    both = points.unionByName(probes).withColumn("_bucket", F.floor(F.col("_at") / F.lit(width)).cast("bigint"))
+    both = complete.select(
+        F.col(key).alias("_key"), F.col(account).alias("_acct"), F.inline(F.array(point, probe))
+    ).withColumn("_bucket", bucket(F.col("_at")))
 
     in_bucket = Window.partitionBy("_acct", "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
-    whole_bucket = Window.partitionBy("_acct", "_bucket")
     local = both.select(
         "_key",
         "_acct",
@@ -83,21 +103,33 @@ def rolling_volume(
         "_bucket",
         "_probe",
         F.sum("_is_row").over(in_bucket).alias("_cnt_in"),
-        F.sum("_amt").over(in_bucket).alias("_amt_in"),
-        F.sum("_is_row").over(whole_bucket).alias("_cnt_bucket"),
-        F.sum("_amt").over(whole_bucket).alias("_amt_bucket"),
+        F.coalesce(F.sum("_amt").over(in_bucket), F.lit(0).cast(SUM_TYPE)).alias("_amt_in"),
     )
 
-    bucket_totals = local.groupBy("_acct", "_bucket").agg(
-        F.max("_cnt_bucket").alias("_cnt_bucket"),
-        F.max("_amt_bucket").alias("_amt_bucket"),
+    # Per (account, bucket): data totals, with zero rows for buckets that only hold probes.
+    totals = (
+        complete.select(
+            F.col(account).alias("_acct"),
+            F.inline(
+                F.array(
+                    F.struct(bucket(micros).alias("_bucket"), F.lit(1).cast("bigint").alias("_n"), F.col(amount).alias("_a")),
+                    F.struct(
+                        bucket(micros - F.lit(span)).alias("_bucket"),
+                        F.lit(0).cast("bigint").alias("_n"),
+                        F.lit(None).cast(AMOUNT_TYPE).alias("_a"),
+                    ),
+                )
+            ),
+        )
+        .groupBy("_acct", "_bucket")
+        .agg(F.sum("_n").alias("_n"), F.coalesce(F.sum("_a"), F.lit(0).cast(SUM_TYPE)).alias("_a"))
     )
     earlier = Window.partitionBy("_acct").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = bucket_totals.select(
+    offsets = totals.select(
         "_acct",
         "_bucket",
-        F.coalesce(F.sum("_cnt_bucket").over(earlier), F.lit(0)).alias("_cnt_before"),
-        F.coalesce(F.sum("_amt_bucket").over(earlier), F.lit(0)).alias("_amt_before"),
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_cnt_before"),
+        F.coalesce(F.sum("_a").over(earlier), F.lit(0)).alias("_amt_before"),
     )
 
     prefixes = local.join(offsets, ["_acct", "_bucket"]).select(
@@ -106,17 +138,15 @@ def rolling_volume(
         "_time",
         "_probe",
         (F.col("_cnt_before") + F.col("_cnt_in")).alias("_cnt"),
-        (F.col("_amt_before") + F.coalesce(F.col("_amt_in"), F.lit(0))).alias("_sum"),
+        (F.col("_amt_before") + F.col("_amt_in")).alias("_sum"),
     )
+    at_row = F.col("_probe") == 0
+    at_probe = F.col("_probe") == 1
     per_row = prefixes.groupBy("_key").agg(
         F.max("_acct").alias("_acct"),
         F.max("_time").alias("_time"),
-        (
-            F.max(F.when(F.col("_probe") == 0, F.col("_cnt"))) - F.max(F.when(F.col("_probe") == 1, F.col("_cnt")))
-        ).alias(count_name),
-        (
-            F.max(F.when(F.col("_probe") == 0, F.col("_sum"))) - F.max(F.when(F.col("_probe") == 1, F.col("_sum")))
-        ).alias(amount_name),
+        (F.max(F.when(at_row, F.col("_cnt"))) - F.max(F.when(at_probe, F.col("_cnt")))).alias(count_name),
+        (F.max(F.when(at_row, F.col("_sum"))) - F.max(F.when(at_probe, F.col("_sum")))).alias(amount_name),
     )
     result = per_row.select(
         F.col("_key").alias(key),

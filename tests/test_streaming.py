@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import Decimal
 
 import pyarrow as pa
@@ -44,7 +45,11 @@ def write_log_file(folder, name, rows):
             "value": pa.array([r[1] for r in rows], pa.string()),
         }
     )
-    pq.write_table(table, f"{folder}/{name}.parquet")
+    path = f"{folder}/{name}.parquet"
+    pq.write_table(table, path)
+    # The file source takes files in modification order; give each file its own second.
+    stamp = T0.timestamp() + rows[0][0]
+    os.utime(path, (stamp, stamp))
 
 
 def base_store(spark):

@@ -25,7 +25,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.operators.events import decode_events, first_arrivals, new_rows_only
@@ -68,10 +68,19 @@ class IngestSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_events(batch.select("log_offset", "value")).persist()
         try:
+            # Counts ride on the writes as observations instead of extra passes.
+            seen_msgs, seen_new = Observation(f"messages_{batch_id}"), Observation(f"stored_{batch_id}")
+            observed = decoded.observe(
+                seen_msgs,
+                F.count(F.lit(1)).alias("messages_read"),
+                F.count_if(~F.col("decoded")).alias("rejected"),
+                F.count_if(F.col("decoded")).alias("accepted"),
+            )
+            rejected = observed.where(~F.col("decoded")).select("log_offset", "reason", "value")
             if self.rejects is not None:
-                self.rejects.write(
-                    decoded.where(~F.col("decoded")).select("log_offset", "reason", "value"), batch_id
-                )
+                self.rejects.write(rejected, batch_id)
+            else:
+                rejected.write.format("noop").mode("overwrite").save()
             accepted = decoded.where("decoded").select(*BASE_COLUMNS, "log_offset")
             stored = self.store.keys(excluding_batch=batch_id)
             fresh = accepted if stored is None else new_rows_only(accepted, stored)
@@ -79,27 +88,27 @@ class IngestSink:
             if self.stamp:
                 at = self.clock(batch_id)
                 new_rows = new_rows.withColumn("ingested_at", F.lit(at).cast("timestamp"))
-            self.store.commit(new_rows, batch_id)
-            committed = self.spark.read.parquet(self.store.batches.path(batch_id))
+            self.store.commit(new_rows.observe(seen_new, F.count(F.lit(1)).alias("stored_new")), batch_id)
             if self.audit is not None:
-                stats = decoded.agg(
-                    F.count(F.lit(1)).alias("messages_read"),
-                    F.count_if(~F.col("decoded")).alias("rejected"),
-                    F.count_if(F.col("decoded")).alias("accepted"),
+                msgs, stored_new = seen_msgs.get, int(seen_new.get["stored_new"])
+                row = (
+                    int(msgs["messages_read"]),
+                    int(msgs["rejected"]),
+                    int(msgs["accepted"]),
+                    int(msgs["accepted"]) - stored_new,
+                    stored_new,
                 )
-                stored_new = committed.count()
                 self.audit.write(
-                    stats.select(
-                        "messages_read",
-                        "rejected",
-                        "accepted",
-                        (F.col("accepted") - F.lit(stored_new)).alias("duplicates_skipped"),
-                        F.lit(stored_new).cast("bigint").alias("stored_new"),
+                    self.spark.createDataFrame(
+                        [row],
+                        "messages_read bigint, rejected bigint, accepted bigint, duplicates_skipped bigint, stored_new bigint",
                     ),
                     batch_id,
                 )
-            for step in self.downstream:
-                step(committed, batch_id)
+            if self.downstream:
+                committed = self.spark.read.parquet(self.store.batches.path(batch_id))
+                for step in self.downstream:
+                    step(committed, batch_id)
         finally:
             decoded.unpersist()
 

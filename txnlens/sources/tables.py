@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from txnlens.schema import MESSAGE_SCHEMA
 
@@ -35,3 +36,16 @@ def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger:
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(path)
+
+
+def append_messages(bodies: DataFrame, path: str, value: str = "value") -> None:
+    """Append message bodies to a file-backed log, the stand-in for a topic.
+
+    Like an unkeyed topic, the log stores only the body; each message gets a
+    unique offset and the publish time of the write.
+    """
+    bodies.select(
+        F.monotonically_increasing_id().alias("log_offset"),
+        F.current_timestamp().alias("publish_ts"),
+        F.col(value).cast("string").alias("value"),
+    ).write.mode("append").parquet(path)

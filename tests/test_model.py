@@ -69,3 +69,14 @@ def test_stream_scores_equal_batch_scores(spark, trained, sf001, tmp_path):
     diff = streamed.select("log_offset", "fraud_score").exceptAll(batch.select("log_offset", "fraud_score"))
     assert diff.count() == 0
     assert streamed.count() == batch.count()
+
+
+def test_stored_rows_score_above_chance(spark, trained, sf001):
+    run, _ = trained
+    staged = read_table(spark, sf001, "staging_txns")
+    scored = ml.score_transactions(run.model, staged)
+    assert ml.area_under_roc(scored) > 0.5
+    same = scored.join(staged.select("transaction_id", "amount"), "transaction_id").groupBy("amount").agg(
+        F.countDistinct("fraud_score").alias("scores")
+    )
+    assert same.where(F.col("scores") > 1).count() == 0

@@ -78,6 +78,13 @@ FROM txn_messages
 WHERE value IS NOT NULL AND coalesce(json_valid(value), false) AND json_type(value) = 'OBJECT'
 """
 
+# Accepted messages as staging rows, without the ingest time.
+CONFORMED_ROWS_SQL = f"""
+SELECT transaction_id, user_name, account_number, amount, merchant, transaction_type, location,
+       timestamp, is_fraud, log_offset
+FROM ({ACCEPTED_MESSAGES_SQL}) AS a
+"""
+
 NEW_ROWS_ONLY_SQL = f"""
 SELECT * FROM ({ACCEPTED_MESSAGES_SQL}) AS a
 WHERE NOT EXISTS (SELECT 1 FROM staging_txns s WHERE s.transaction_id = a.transaction_id)

@@ -157,6 +157,7 @@ GATE_DDL = "transaction_id string, user_name string, account_number string, amou
 
 
 def _gate_rows():
+    # Made-up masked rows for the test.
     return [
         ("a1", "USER_A1", "ACC_000000000001", Decimal("10.00"), 1),
         ("a2", "USER_A2", "ACC_000000000002", Decimal("20.00"), 0),
@@ -208,6 +209,7 @@ def test_enforcing_gate_names_every_failure(spark):
     assert err.value.failed == ["no_null_transaction_ids", "no_negative_amounts"]
 
 
+# A made-up event body for the test.
 VALID = (
     '{"transaction_id": "t1", "user_name": "n", "account_number": "a", "amount": 12.5, "merchant": "m", '
     '"transaction_type": "purchase", "location": "l", "timestamp": "2024-03-05T12:00:00.123456", "is_fraud": 0}'

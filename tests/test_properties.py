@@ -95,6 +95,7 @@ def test_masking_preserves_rows_and_columns(spark, sf001):
 
 
 def test_failed_gate_publishes_nothing(spark, tmp_path):
+    # A made-up staged row for the test.
     rows = [("t1", "n", "a", Decimal("10.00"), "m", "purchase", "l", dt.datetime(2024, 3, 1), 1, dt.datetime(2024, 3, 1))]
     df = spark.createDataFrame(
         rows,
@@ -109,6 +110,7 @@ def test_failed_gate_publishes_nothing(spark, tmp_path):
 
 
 def test_strict_mode_stops_before_cleaning(spark, tmp_path):
+    # A made-up staged row for the test.
     rows = [(None, "n", "a", Decimal("10.00"), "m", "purchase", "l", dt.datetime(2024, 3, 1), 0, dt.datetime(2024, 3, 1))]
     df = spark.createDataFrame(
         rows,

@@ -53,6 +53,7 @@ def write_log_file(folder, name, rows):
 
 
 def base_store(spark):
+    # Made-up stored rows for the test.
     rows = [
         ("s1", "Stored Holder", "TEST00000000000009", Decimal("1.00"), "M1", "purchase", "X", T0, 0, T0),
         ("s2", "Stored Holder", "TEST00000000000009", Decimal("2.00"), "M2", "purchase", "X", T0, 1, T0),

@@ -40,7 +40,7 @@ def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | N
         {c: F.col(f"_t_{c}") for c in BASE_COLUMNS},
         {c: F.col(f"_x_{c}") for c in BASE_COLUMNS},
     )
-    judged = typed.select(*keep, "_value", *[f"_x_{c}" for c in BASE_COLUMNS], reason.alias("reason"))
+    checked = typed.select(*keep, "_value", *[f"_x_{c}" for c in BASE_COLUMNS], reason.alias("reason"))
     ok = F.col("reason").isNull()
     row = F.struct(
         ok.alias("decoded"),
@@ -48,10 +48,10 @@ def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | N
         *[F.when(ok, F.col(f"_x_{c}")).alias(c) for c in BASE_COLUMNS],
         F.col("_value").alias(value),
     )
-    # The verdict leaves through a one-row generator. A later filter on it (``decoded``)
+    # The outcome leaves through a one-row generator. A later filter on it (``decoded``)
     # then stays above the decoding instead of being pushed down with every
     # lookup inlined into it, which would parse each body many times over.
-    return judged.select(*keep, F.inline(F.array(row)))
+    return checked.select(*keep, F.inline(F.array(row)))
 
 
 def accepted_events(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:

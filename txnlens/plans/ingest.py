@@ -24,8 +24,8 @@ _TS_TEXT = "json_extract_string(value, '$.timestamp')"
 _TS = f"TRY_CAST({_TS_TEXT} AS TIMESTAMPTZ)"
 _LABEL = "TRY_CAST(json_extract(value, '$.is_fraud') AS VARCHAR)"
 
-# Every message with its verdict: the first rule it breaks, or NULL when accepted.
-MESSAGE_VERDICTS_SQL = f"""
+# Every message with its outcome: the first rule it breaks, or NULL when accepted.
+MESSAGE_OUTCOMES_SQL = f"""
 SELECT log_offset, publish_ts, value,
   CASE
     WHEN value IS NULL OR NOT coalesce(json_valid(value), false) OR json_type(value) <> 'OBJECT' THEN 'malformed'
@@ -57,7 +57,7 @@ SELECT json_extract_string(value, '$.transaction_id') AS transaction_id,
        {_TS} AS timestamp,
        TRY_CAST({_LABEL} AS SMALLINT) AS is_fraud,
        log_offset
-FROM ({MESSAGE_VERDICTS_SQL}) AS v
+FROM ({MESSAGE_OUTCOMES_SQL}) AS v
 WHERE reason IS NULL
 """
 
@@ -65,10 +65,10 @@ DECODE_EVENTS_JSON_SQL = f"""
 SELECT v.log_offset, v.reason IS NULL AS decoded,
        a.transaction_id, a.user_name, a.account_number, a.amount, a.merchant, a.transaction_type,
        a.location, a.timestamp, a.is_fraud
-FROM ({MESSAGE_VERDICTS_SQL}) AS v LEFT JOIN ({ACCEPTED_MESSAGES_SQL}) AS a USING (log_offset)
+FROM ({MESSAGE_OUTCOMES_SQL}) AS v LEFT JOIN ({ACCEPTED_MESSAGES_SQL}) AS a USING (log_offset)
 """
 
-INGEST_REJECTS_SQL = f"SELECT log_offset, reason, value FROM ({MESSAGE_VERDICTS_SQL}) AS v WHERE reason IS NOT NULL"
+INGEST_REJECTS_SQL = f"SELECT log_offset, reason, value FROM ({MESSAGE_OUTCOMES_SQL}) AS v WHERE reason IS NOT NULL"
 
 PROJECT_EVENT_FIELDS_SQL = f"""
 SELECT log_offset,

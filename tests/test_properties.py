@@ -28,9 +28,9 @@ def _brute_force(rows, days=7):
     return out
 
 
-@pytest.mark.parametrize("bucket_seconds", [1, 3600, 86400, 30 * 86400])
+@pytest.mark.parametrize("bucket_seconds", [None, 0.5, 1, 3600, 86400, 30 * 86400])
 def test_rolling_volume_matches_brute_force(spark, bucket_seconds):
-    rnd = random.Random(bucket_seconds)
+    rnd = random.Random(str(bucket_seconds))
     start = dt.datetime(2024, 3, 1)
     rows = []
     for i in range(300):
@@ -44,6 +44,14 @@ def test_rolling_volume_matches_brute_force(spark, bucket_seconds):
     assert got == _brute_force(rows)
 
 
+def test_adaptive_buckets_split_a_busy_hour(spark):
+    rows = [(f"id{i}", "hot", dt.datetime(2024, 3, 1, 10, 0, i % 60), Decimal("1.00")) for i in range(600)]
+    df = spark.createDataFrame(rows, "transaction_id string, account_number string, timestamp timestamp_ntz, amount decimal(12,2)")
+    assert rolling.bucket_width_micros(df, "account_number", "timestamp", 100) == 3600 * 1_000_000 // 6
+    got = {r.transaction_id: (r.txn_count_7d, r.amount_7d) for r in rolling.rolling_volume(df, rows_per_bucket=100).collect()}
+    assert got == _brute_force(rows)
+
+
 def test_rolling_volume_ignores_partitioning(spark, sf001):
     kept = cleaning.clean_transactions(read_table(spark, sf001, "staging_txns"))
     a = sorted(tuple(r) for r in rolling.rolling_volume(kept).collect())

@@ -8,6 +8,7 @@ import os
 from decimal import Decimal
 
 import pyarrow as pa
+import pytest
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -65,10 +66,16 @@ def clock(batch_id):
     return dt.datetime(2024, 3, 11, 0, 0, batch_id % 60, tzinfo=dt.timezone.utc)
 
 
-def make_sink(spark, tmp, base, downstream=None):
+def make_sink(spark, tmp, base, downstream=None, broadcast_keys_limit=1_000_000):
     store = staging_store(spark, f"{tmp}/store", base)
     return store, IngestSink(
-        spark, store, rejects_root=f"{tmp}/rejects", audit_root=f"{tmp}/audit", clock=clock, downstream=downstream or []
+        spark,
+        store,
+        rejects_root=f"{tmp}/rejects",
+        audit_root=f"{tmp}/audit",
+        clock=clock,
+        downstream=downstream or [],
+        broadcast_keys_limit=broadcast_keys_limit,
     )
 
 
@@ -101,9 +108,10 @@ def test_restart_resumes_and_stores_each_id_once(spark, tmp_path):
     assert tuple(audit) == (10, 2, 8, 4, 4)
 
 
-def test_replayed_batch_adds_nothing(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_keys_limit", [0, 1_000_000])
+def test_replayed_batch_adds_nothing(spark, tmp_path, broadcast_keys_limit):
     base = base_store(spark)
-    store, sink = make_sink(spark, tmp_path, base)
+    store, sink = make_sink(spark, tmp_path, base, broadcast_keys_limit=broadcast_keys_limit)
     rows = [(o, T0, v) for o, v in FILES[0] + FILES[1]]
     batch = spark.createDataFrame(rows, "log_offset bigint, publish_ts timestamp, value string")
     sink(batch, 0)
@@ -112,6 +120,7 @@ def test_replayed_batch_adds_nothing(spark, tmp_path):
     assert sorted(tuple(r) for r in store.read().collect()) == first
     sink(batch, 1)
     assert store.read().count() == len(first)
+    assert sorted(r.transaction_id for r in store.read().collect()) == ["s1", "s2", "t1", "t2", "t3"]
 
 
 def test_first_arrival_wins_inside_one_batch(spark, tmp_path):

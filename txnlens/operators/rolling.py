@@ -32,10 +32,31 @@ from pyspark.sql import types as T
 from txnlens.workspace import shared_dir
 
 MICROS_PER_SECOND = 1_000_000
+MICROS_PER_HOUR = 3600 * MICROS_PER_SECOND
 SUM_TYPE = T.DecimalType(22, 2)
 AMOUNT_TYPE = T.DecimalType(12, 2)
 
 
+def bucket_width_micros(rows: DataFrame, account: str, time: str, rows_per_bucket: int) -> int:
+    """Bucket width that keeps the busiest (account, bucket) near ``rows_per_bucket`` rows.
+
+    Counts rows per account and hour (a partial aggregate) and splits the
+    busiest hour evenly. Rows with the same time always share a bucket.
+    """
+    hour = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(MICROS_PER_HOUR))
+    busiest = (
+        rows.where(F.col(account).isNotNull() & F.col(time).isNotNull())
+        .groupBy(F.col(account), hour.alias("_hour"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .agg(F.max("_n"))
+        .first()[0]
+    )
+    if not busiest:
+        return MICROS_PER_HOUR
+    parts = -(-int(busiest) // rows_per_bucket)
+    return max(1, MICROS_PER_HOUR // parts)
+
+
 def rolling_volume(
     df: DataFrame,
     key: str = "transaction_id",
@@ -43,7 +64,8 @@ def rolling_volume(
     time: str = "timestamp",
     amount: str = "amount",
     days: int = 7,
-    bucket_seconds: int = 3600,
+    bucket_seconds: float | None = None,
+    rows_per_bucket: int = 2_000_000,
     count_name: str = "txn_count_7d",
     amount_name: str = "amount_7d",
     checkpoint: bool = True,
@@ -51,16 +73,20 @@ def rolling_volume(
     """Trailing ``days``-day count and amount per account, one row per input row.
 
     ``key`` must be unique among the rows (cleaned transactions are). The
-    bucket width bounds the largest partition and may be any positive number
-    of seconds; results do not depend on it. ``checkpoint`` needs the
-    session's checkpoint folder.
+    bucket width bounds the largest partition; results do not depend on it.
+    By default it is chosen from the data so the busiest (account, bucket)
+    holds about ``rows_per_bucket`` rows (an hour when data is sparse).
+    ``checkpoint`` needs the session's checkpoint folder.
     """
     span = days * 86_400 * MICROS_PER_SECOND
-    width = bucket_seconds * MICROS_PER_SECOND
     rows = df.select(key, account, time, F.col(amount).cast(AMOUNT_TYPE).alias(amount))
     if checkpoint:
         shared_dir(df.sparkSession)
         rows = rows.checkpoint(eager=True)
+    if bucket_seconds is not None:
+        width = max(1, int(bucket_seconds * MICROS_PER_SECOND))
+    else:
+        width = bucket_width_micros(rows, account, time, rows_per_bucket)
     time_type = rows.schema[time].dataType
 
     complete = rows.where(F.col(account).isNotNull() & F.col(time).isNotNull())

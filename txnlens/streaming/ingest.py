@@ -17,7 +17,9 @@ the same rows and rewrites them: nothing is stored twice. The streaming
 checkpoint makes a restart resume after the last committed batch.
 
 Scale note: the stored-id check reads the key column of the store once per
-micro-batch (a pruned, single-column scan, joined to the batch on the key).
+micro-batch (a pruned, single-column scan). Batches with a counted number of
+ids up to ``broadcast_keys_limit`` broadcast their ids, so the store is never
+shuffled; larger batches use a shuffled anti-join.
 """
 
 from __future__ import annotations
@@ -45,6 +47,7 @@ class IngestSink:
     ``store`` receives staging rows (``ingested_at`` stamped by ``clock``).
     ``keep_offset`` stores ``log_offset`` as well (for a dedup-only output).
     ``downstream`` callables get ``(new_rows, batch_id)`` after the commit.
+    ``broadcast_keys_limit`` caps the number of batch ids that may be broadcast.
     """
 
     def __init__(
@@ -56,6 +59,7 @@ class IngestSink:
         clock: Clock = utc_now,
         stamp: bool = True,
         downstream: list[Callable[[DataFrame, int], None]] | None = None,
+        broadcast_keys_limit: int = 1_000_000,
     ):
         self.spark = spark
         self.store = store
@@ -64,6 +68,23 @@ class IngestSink:
         self.clock = clock
         self.stamp = stamp
         self.downstream = downstream or []
+        self.broadcast_keys_limit = broadcast_keys_limit
+
+    def _unstored(self, accepted: DataFrame, stored: DataFrame | None, accepted_count: int) -> DataFrame:
+        """Accepted rows whose id is not stored.
+
+        When the batch's ids are few (counted, not assumed), they are broadcast
+        and the store's key column is streamed past them once, with no shuffle
+        of the store; only the few ids found stored are then removed from the
+        batch. Larger batches fall back to a shuffled anti-join.
+        """
+        if stored is None:
+            return accepted
+        if accepted_count <= self.broadcast_keys_limit:
+            batch_keys = accepted.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
+            found = stored.join(F.broadcast(batch_keys), "transaction_id", "left_semi")
+            return accepted.join(found, "transaction_id", "left_anti")
+        return new_rows_only(accepted, stored)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_events(batch.select("log_offset", "value")).persist()
@@ -83,7 +104,8 @@ class IngestSink:
                 rejected.write.format("noop").mode("overwrite").save()
             accepted = decoded.where("decoded").select(*BASE_COLUMNS, "log_offset")
             stored = self.store.keys(excluding_batch=batch_id)
-            fresh = accepted if stored is None else new_rows_only(accepted, stored)
+            accepted_count = int(seen_msgs.get["accepted"])
+            fresh = self._unstored(accepted, stored, accepted_count)
             new_rows = first_arrivals(fresh)
             if self.stamp:
                 at = self.clock(batch_id)

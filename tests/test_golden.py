@@ -322,3 +322,11 @@ def test_classification_report_example(spark):
     assert round(rep["macro avg"].f1, 6) == 0.6
     assert round(rep["weighted avg"].precision, 6) == 0.752381 and round(rep["weighted avg"].recall, 6) == 0.7
     assert round(rep["weighted avg"].f1, 6) == 0.72
+
+
+def test_null_ids_never_pair(spark):
+    df = spark.createDataFrame(
+        [(None, "n", "a"), (None, "m", "b"), ("t3", "k", "c")], "transaction_id string, user_name string, account_number string"
+    )
+    row = masking.validate_masking(df, masking.mask_pii(df)).first()
+    assert (row.original_rows, row.masked_rows, row.unmatched, row.accounts_unchanged, row.passed) == (3, 3, 4, 0, False)

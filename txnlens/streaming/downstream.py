@@ -7,9 +7,8 @@ batch's own folder, so replays are harmless.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from txnlens.operators.aggregates import merchant_partials, rates_from_partials
+from txnlens.operators.aggregates import merge_merchant_partials, merchant_partials, rates_from_partials
 from txnlens.operators.cleaning import clean_transactions, filter_positive_amount
 from txnlens.operators.enrichment import enrich_transactions
 from txnlens.schema import BASE_COLUMNS
@@ -43,34 +42,32 @@ class CleanTableAppender:
 class MerchantRiskUpdater:
     """Keeps per-merchant fraud rates over everything stored so far.
 
-    Each batch writes the additive partial sums of its valid new rows; the
-    current rates are the sum of all partials, rewritten after every batch.
-    Partials have one row per merchant, so their size is bounded by the
-    merchant vocabulary, not by the data.
+    Each batch adds the partial sums of its valid new rows to the previous
+    snapshot of partial sums and writes the result as its own snapshot, then
+    republishes the rates. Snapshots have one row per merchant, so the work per
+    batch is bounded by the merchant vocabulary, not by the data or the number
+    of batches. A replayed batch rebuilds the same snapshot from the same
+    predecessor.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.partials = BatchFolders(spark, f"{root.rstrip('/')}/partials")
+        self.snapshots = BatchFolders(spark, f"{root.rstrip('/')}/snapshots")
         self.current_path = f"{root.rstrip('/')}/current"
 
     def initialise(self, base: DataFrame) -> None:
-        self.partials.write(merchant_partials(clean_transactions(base)), BASE_BATCH)
-        self._publish()
+        self.snapshots.write(merchant_partials(clean_transactions(base)), BASE_BATCH)
+        self._publish(BASE_BATCH)
 
     def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
-        self.partials.write(merchant_partials(filter_positive_amount(new_rows)), batch_id)
-        self._publish()
-
-    def rates(self) -> DataFrame:
-        parts = self.partials.read()
-        total = parts.groupBy("merchant").agg(
-            *[F.sum(c).alias(c) for c in ["rows", "label_sum", "label_rows", "amount_sum", "amount_rows"]]
-        )
-        return rates_from_partials(total)
-
-    def _publish(self) -> None:
-        self.rates().write.mode("overwrite").parquet(self.current_path)
+        increment = merchant_partials(filter_positive_amount(new_rows))
+        earlier = [i for i in self.snapshots.ids() if i < batch_id]
+        total = increment if not earlier else merge_merchant_partials(self.snapshots.read_one(max(earlier)), increment)
+        self.snapshots.write(total, batch_id)
+        self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
+        rates_from_partials(self.snapshots.read_one(batch_id)).write.mode("overwrite").parquet(self.current_path)
 
     def read(self) -> DataFrame:
         return self.spark.read.parquet(self.current_path)

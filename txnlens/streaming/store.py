@@ -27,6 +27,20 @@ class BatchFolders:
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
+    def ids(self) -> list[int]:
+        """Committed batch ids, from the file listing (no data is read)."""
+        import re
+
+        try:
+            files = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id=*").inputFiles()
+        except AnalysisException:
+            return []
+        found = {int(m.group(1)) for f in files for m in [re.search(r"batch_id=(-?\d+)", f)] if m}
+        return sorted(found)
+
+    def read_one(self, batch_id: int) -> DataFrame:
+        return self.spark.read.parquet(self.path(batch_id))
+
     def read(self, schema=None) -> DataFrame | None:
         """All committed folders, with their ``batch_id``; None before the first commit."""
         try:

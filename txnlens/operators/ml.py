@@ -8,6 +8,7 @@ stage, so a reloaded model encodes new rows exactly as during training.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -165,7 +166,13 @@ def fit_fraud_model(
     """Fit the classifier on labelled training rows."""
     encoded_schema = one_hot(train.limit(0), categories).schema
     features = feature_columns(encoded_schema, include_indicators=include_indicators)
-    return training_pipeline(categories, features, **tree_overrides).fit(labelled_rows(train))
+    # Boosting passes over the rows many times; keep only the columns it needs, once.
+    needed = sorted({"amount", LABEL, TYPE_COLUMN, *[f for f in features if f in train.columns]})
+    rows = labelled_rows(train).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return training_pipeline(categories, features, **tree_overrides).fit(rows)
+    finally:
+        rows.unpersist()
 
 
 def model_features(model: PipelineModel) -> list[str]:

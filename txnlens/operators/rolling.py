@@ -37,13 +37,24 @@ SUM_TYPE = T.DecimalType(22, 2)
 AMOUNT_TYPE = T.DecimalType(12, 2)
 
 
+def epoch_micros(rows: DataFrame, time: str):
+    """Microseconds since the epoch, independent of the session time zone.
+
+    Instants convert directly; wall-clock times (TIMESTAMP_NTZ) are measured
+    from the wall-clock epoch, so no zone (and no daylight-saving jump) applies.
+    """
+    if isinstance(rows.schema[time].dataType, T.TimestampNTZType):
+        return F.expr(f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ'1970-01-01 00:00:00', `{time}`)")
+    return F.unix_micros(F.col(time).cast("timestamp"))
+
+
 def bucket_width_micros(rows: DataFrame, account: str, time: str, rows_per_bucket: int) -> int:
     """Bucket width that keeps the busiest (account, bucket) near ``rows_per_bucket`` rows.
 
     Counts rows per account and hour (a partial aggregate) and splits the
     busiest hour evenly. Rows with the same time always share a bucket.
     """
-    hour = F.floor(F.unix_micros(F.col(time).cast("timestamp")) / F.lit(MICROS_PER_HOUR))
+    hour = F.floor(epoch_micros(rows, time) / F.lit(MICROS_PER_HOUR))
     busiest = (
         rows.where(F.col(account).isNotNull() & F.col(time).isNotNull())
         .groupBy(F.col(account), hour.alias("_hour"))
@@ -98,7 +109,7 @@ def rolling_volume(
         F.lit(None).cast(SUM_TYPE).alias(amount_name),
     )
 
-    micros = F.unix_micros(F.col(time).cast("timestamp"))
+    micros = epoch_micros(rows, time)
 
     def bucket(at):
         return F.floor(at / F.lit(width)).cast("bigint")

@@ -85,3 +85,21 @@ def test_rule_scores_rank_fraud_above_chance(spark, sf001):
 
     staged = batch.staged(spark, sf001).withColumn("fraud_score", (F.col("amount") / 250000).cast("double"))
     assert ml.area_under_roc(staged) > 0.5
+
+
+def test_governed_run_publishes_masked_rows_and_one_audit_row(spark, sf001, tmp_path):
+    from txnlens.plans import governed
+
+    run = governed.governed_run(spark, batch.staged(spark, sf001), str(tmp_path / "out"), clock=lambda: CLOCK)
+    published = spark.read.parquet(run.clean_path)
+    raw = batch.staged(spark, sf001)
+    leaks = published.alias("p").join(raw.alias("r"), "transaction_id").where(
+        (F.col("p.account_number") == F.col("r.account_number")) | (F.col("p.user_name") == F.col("r.user_name"))
+    )
+    assert leaks.count() == 0
+    audit = spark.read.parquet(run.audit_path).collect()
+    assert len(audit) == 1 and audit[0].records_processed == published.count() == run.masked_rows
+    assert audit[0].run_time.replace(tzinfo=None) == dt.datetime(2024, 4, 1, 12, 34)
+    assert [c["check"] for c in run.checks] == [
+        "no_null_transaction_ids", "no_negative_amounts", "pii_masked_accounts", "pii_masked_names", "fraud_rate_reasonable"
+    ]

@@ -32,7 +32,6 @@ BAD_VALUE = "bad_value"
 
 # ISO-8601 date-time: date, 'T', time, optional fraction, optional Z or +-HH:MM.
 ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
-ISO_OFFSET_PATTERN = r"(Z|[+-]\d{2}:\d{2})$"
 
 # Micro-second ISO form written for event timestamps, always in UTC.
 EVENT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -66,8 +65,13 @@ def timestamp_text_ok(text: Column) -> Column:
 
 
 def timestamp_as_instant(text: Column) -> Column:
-    """An ISO text as an instant; no offset means UTC, so the session zone never applies."""
-    with_zone = F.when(text.rlike(ISO_OFFSET_PATTERN), text).otherwise(F.concat(text, F.lit("Z")))
+    """An ISO text as an instant; no offset means UTC, so the session zone never applies.
+
+    Once the text matches the ISO pattern, an offset is present exactly when it
+    ends in Z or its sixth character from the end is a sign.
+    """
+    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
     return F.when(timestamp_text_ok(text), F.try_to_timestamp(with_zone).cast("timestamp"))
 
 

@@ -25,9 +25,15 @@ def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | N
     looked_up = parsed.select(
         *keep,
         "_value",
-        ev.is_object(F.col("_body")).alias("_obj"),
+        "_body",
         *[ev.field(F.col("_body"), c).alias(f"_v_{c}") for c in BASE_COLUMNS],
     )
+    # A body with any record field present is an object; only the rest need the full test.
+    any_present = F.lit(False)
+    for c in BASE_COLUMNS:
+        any_present = any_present | F.col(f"_v_{c}").isNotNull()
+    obj = F.col("_body").isNotNull() & (any_present | ev.is_object(F.col("_body")))
+    looked_up = looked_up.select(*keep, "_value", obj.alias("_obj"), *[f"_v_{c}" for c in BASE_COLUMNS])
     typed = looked_up.select(
         *keep,
         "_value",

@@ -149,3 +149,34 @@ def test_clean_table_and_merchant_rates_follow_the_store(spark, tmp_path):
     assert levels["t2"] == "HIGH"
     rates = {r.merchant: (r.total_transactions, r.fraud_count) for r in risk.read().collect()}
     assert rates == {"M1": (4, 1), "M2": (1, 1)}
+
+
+def test_message_copy_is_exactly_once_across_restarts(spark, tmp_path):
+    from txnlens.streaming import rowwise
+
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    write_log_file(log_dir, "f0", FILES[0])
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    rowwise.write_files(rowwise.message_copy(read_messages_stream(spark, str(log_dir))), out, ck).awaitTermination()
+    rowwise.write_files(rowwise.message_copy(read_messages_stream(spark, str(log_dir))), out, ck).awaitTermination()
+    write_log_file(log_dir, "f1", FILES[1])
+    write_log_file(log_dir, "f2", FILES[2])
+    rowwise.write_files(rowwise.message_copy(read_messages_stream(spark, str(log_dir))), out, ck).awaitTermination()
+    got = sorted((r.log_offset, r.value) for r in spark.read.parquet(out).collect())
+    assert got == sorted((o, v) for f in FILES for o, v in f)
+
+
+def test_masked_stream_hides_accounts_and_names(spark, tmp_path):
+    from txnlens.streaming import rowwise
+
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    for i, rows in enumerate(FILES):
+        write_log_file(log_dir, f"f{i}", rows)
+    out = str(tmp_path / "out")
+    stream = rowwise.masked_event_stream(read_messages_stream(spark, str(log_dir), max_files_per_trigger=1))
+    rowwise.write_files(stream, out, str(tmp_path / "ck")).awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 8
+    assert all(r.account_number.startswith("ACC_") and r.user_name == "USER_" + r.transaction_id.upper()[:8] for r in rows)

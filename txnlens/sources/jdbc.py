@@ -86,13 +86,3 @@ def register_jdbc_catalog(spark: SparkSession, name: str, url: str, properties:
     spark.conf.set(f"spark.sql.catalog.{name}.url", url)
     for k, v in properties.items():
         spark.conf.set(f"spark.sql.catalog.{name}.{k}", v)
-
-
-def ensure_staging_table(spark: SparkSession, catalog: str, namespace: str = "staging", table: str = "raw_transactions") -> None:
-    """Create the namespace and the staging table if they are absent.
-
-    Spark DDL cannot declare a primary key; the insert-if-absent writer in
-    ``txnlens.streaming.store`` keeps ids unique instead.
-    """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {catalog}.{namespace}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {catalog}.{namespace}.{table} ({STAGING_DDL_COLUMNS})")

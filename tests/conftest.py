@@ -16,12 +16,14 @@ def spark(tmp_path_factory):
     from pyspark.sql import SparkSession
 
     checkpoints = tmp_path_factory.mktemp("checkpoints")
+    warehouse = tmp_path_factory.mktemp("warehouse")
     session = (
         SparkSession.builder.master("local[*]")
         .appName("txnlens-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.checkpoint.dir", str(checkpoints))
+        .config("spark.sql.warehouse.dir", str(warehouse))
         .config("spark.driver.memory", "4g")
         .getOrCreate()
     )

@@ -19,3 +19,11 @@ def test_staging_table_is_created_once(spark, tmp_path):
     spark.createDataFrame(row, spark.table(name).schema).write.insertInto(name)
     ensure_staging(spark, namespace="staging_test", location=location)
     assert spark.table(name).count() == 1
+
+
+def test_shuffle_width_follows_the_input():
+    from txnlens.session import MIB, recommended_conf
+
+    assert recommended_conf(10 * MIB)["spark.sql.shuffle.partitions"] == "200"
+    hundred_tb = 100 * 1024 * 1024 * MIB
+    assert recommended_conf(hundred_tb)["spark.sql.shuffle.partitions"] == str(hundred_tb // (256 * MIB))

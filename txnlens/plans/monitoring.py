@@ -6,6 +6,9 @@
   the profile a fraud analyst checks before choosing features.
 * ``event_lateness``: accepted messages by how long after the event they were
   published, since ingest accepts events however late they arrive.
+* ``account_activity``: per masked account, the cleaned store's activity, so
+  analysts can follow accounts without seeing account numbers.
+* ``daily_merchant_fraud``: per merchant and UTC day, rows, frauds and rate.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens.functions.masking import mask_account_number
 from txnlens.operators import cleaning, rolling
 from txnlens.operators.events import accepted_events
 from txnlens.plans import sqltext
@@ -95,3 +99,47 @@ FROM ({ACCEPTED_MESSAGES_SQL}) AS a JOIN txn_messages m USING (log_offset)
 WHERE a.timestamp IS NOT NULL
 GROUP BY 1
 """
+
+
+def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ACC_ token over the cleaned store: rows, frauds, exact amount, first and last event."""
+    kept = cleaning.clean_transactions(read_table(spark, data_dir, "staging_txns"))
+    return kept.where(F.col("account_number").isNotNull()).groupBy(
+        mask_account_number("account_number").alias("account_token")
+    ).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("is_fraud").cast("bigint").alias("fraud_count"),
+        F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+    )
+
+
+ACCOUNT_ACTIVITY_SQL = f"""
+SELECT {sqltext.ACCOUNT_TOKEN} AS account_token, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(is_fraud) AS BIGINT) AS fraud_count, CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen
+FROM {sqltext.cleaned("staging_txns")} AS c
+WHERE account_number IS NOT NULL
+GROUP BY 1
+"""
+
+
+def daily_merchant_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per merchant and UTC calendar day of the cleaned store: rows, frauds, rounded fraud percent."""
+    kept = cleaning.clean_transactions(read_table(spark, data_dir, "staging_txns"))
+    # The UTC calendar day of the instant, whatever the session zone.
+    day = F.date_from_unix_date(F.floor(F.unix_micros("timestamp") / F.lit(86_400_000_000)).cast("int"))
+    return kept.groupBy("merchant", day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"),
+        F.sum("is_fraud").cast("bigint").alias("fraud_count"),
+        F.round(F.avg("is_fraud") * 100, 2).alias("fraud_rate_pct"),
+    )
+
+
+DAILY_MERCHANT_FRAUD_SQL = f"""
+SELECT merchant, CAST(timezone('UTC', timestamp) AS DATE) AS day, CAST(count(*) AS BIGINT) AS transactions,
+       CAST(sum(is_fraud) AS BIGINT) AS fraud_count, {sqltext.half_up_double("avg(is_fraud) * 100", 2)} AS fraud_rate_pct
+FROM {sqltext.cleaned("staging_txns")} AS c
+GROUP BY 1, 2
+"""

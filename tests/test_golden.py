@@ -330,3 +330,27 @@ def test_null_ids_never_pair(spark):
     )
     row = masking.validate_masking(df, masking.mask_pii(df)).first()
     assert (row.original_rows, row.masked_rows, row.unmatched, row.accounts_unchanged, row.passed) == (3, 3, 4, 0, False)
+
+
+def test_one_hot_handles_awkward_categories(spark):
+    cats = ["", " withdrawal", "Purchase", "it's", "odd`tick", "purchase"]
+    df = spark.createDataFrame([(c,) for c in cats] + [(None,)], "transaction_type string")
+    assert ml.category_list(df) == sorted(cats)
+    encoded = ml.one_hot(df, ml.category_list(df)).collect()
+    for r in encoded:
+        flags = list(r[1:])
+        if r[0] is None or r[0] == "":
+            assert not any(flags)
+        else:
+            assert flags.count(True) == 1 and flags[sorted(cats)[1:].index(r[0])]
+
+
+def test_indicator_features_survive_case_twins(spark):
+    # Made-up labelled rows for the test; two categories differ only in case.
+    rows = [(Decimal(str(10 + i)), ["Purchase", "purchase", "transfer"][i % 3], 1 if i % 7 == 0 else 0) for i in range(60)]
+    df = spark.createDataFrame(rows, "amount decimal(12,2), transaction_type string, is_fraud smallint")
+    cats = ml.category_list(df)
+    model = ml.fit_fraud_model(df, cats, include_indicators=True, maxIter=2, maxDepth=2)
+    assert ml.model_features(model) == ["amount", "transaction_type_purchase", "transaction_type_transfer"]
+    scored = ml.score_transactions(model, df.withColumn("transaction_id", F.lit("x")))
+    assert scored.where(F.col("fraud_score").isNull()).count() == 0

@@ -53,11 +53,15 @@ def _sql_string(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _sql_name(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 def one_hot_statement(categories: list[str], column: str = TYPE_COLUMN) -> str:
     """SQL adding one boolean per category but the first; NULL gives all false."""
     kept = categories[1:]
     parts = [
-        f"coalesce(`{column}` = {_sql_string(c)}, false) AS `{indicator_name(c, column)}`" for c in kept
+        f"coalesce({_sql_name(column)} = {_sql_string(c)}, false) AS {_sql_name(indicator_name(c, column))}" for c in kept
     ]
     return "SELECT *" + "".join(f", {p}" for p in parts) + " FROM __THIS__"
 
@@ -129,8 +133,8 @@ def _feature_expr(feature: str, categories: list[str]) -> str:
     """SQL for one feature, written from its definition so no name lookup is ambiguous."""
     for c in categories[1:]:
         if feature == indicator_name(c):
-            return f"CAST(coalesce(`{TYPE_COLUMN}` = {_sql_string(c)}, false) AS DOUBLE)"
-    return f"CAST(`{feature}` AS DOUBLE)"
+            return f"CAST(coalesce({_sql_name(TYPE_COLUMN)} = {_sql_string(c)}, false) AS DOUBLE)"
+    return f"CAST({_sql_name(feature)} AS DOUBLE)"
 
 
 def training_pipeline(

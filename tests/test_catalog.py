@@ -27,3 +27,19 @@ def test_shuffle_width_follows_the_input():
     assert recommended_conf(10 * MIB)["spark.sql.shuffle.partitions"] == "200"
     hundred_tb = 100 * 1024 * 1024 * MIB
     assert recommended_conf(hundred_tb)["spark.sql.shuffle.partitions"] == str(hundred_tb // (256 * MIB))
+
+
+def test_topic_messages_are_unkeyed_json(spark, sf0001):
+    import json
+
+    from txnlens.sources.kafka import as_messages, producer_options
+    from txnlens.sources.tables import read_table
+
+    staged = read_table(spark, sf0001, "staging_txns")
+    messages = as_messages(staged)
+    assert messages.columns == ["value"]
+    first = json.loads(messages.first().value)
+    assert list(first) == ["transaction_id", "user_name", "account_number", "amount", "merchant",
+                           "transaction_type", "location", "timestamp", "is_fraud"]
+    opts = producer_options("broker:9092", "bank-transactions")
+    assert opts["kafka.acks"] == "all" and opts["kafka.retries"] == "3" and opts["topic"] == "bank-transactions"

@@ -155,3 +155,25 @@ def test_feature_choice_skips_booleans(spark, sf001):
         assert not any(row[width:])
     for row in encoded.where(F.col("transaction_type") == cats[-1]).limit(5).collect():
         assert list(row[width:]) == [False] * (len(cats) - 2) + [True]
+
+
+def test_cleaning_is_idempotent_and_counts_add_up(spark, sf001):
+    from txnlens.operators import aggregates, enrichment
+
+    staged = read_table(spark, sf001, "staging_txns")
+    once = cleaning.clean_transactions(staged)
+    twice = cleaning.clean_transactions(once)
+    assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
+    kept = once.count()
+    rates = aggregates.merchant_fraud_rates(once).agg(F.sum("total_transactions")).first()[0]
+    matrix = aggregates.risk_bucket_matrix(enrichment.enrich_transactions(once)).agg(F.sum("transactions")).first()[0]
+    assert rates == matrix == kept
+
+
+def test_split_is_disjoint_and_complete(spark, sf001):
+    h = read_table(spark, sf001, "txn_history")
+    split = ml.train_test_split(h)
+    assert split.count() == h.count()
+    assert {r.split for r in split.select("split").distinct().collect()} == {"train", "test"}
+    both = split.where("split = 'train'").select("transaction_id").intersect(split.where("split = 'test'").select("transaction_id"))
+    assert both.count() == 0

@@ -100,12 +100,32 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_txns")
 
 
+# Models fitted in this Spark application, by data folder: train once, score many times.
+_FITTED: dict[tuple[str, str], TrainingRun] = {}
+
+
 def train_on_history(spark: SparkSession, data_dir: str) -> TrainingRun:
-    return training_job(spark, history(spark, data_dir), f"{run_dir(spark, 'model')}/fraud_model")
+    """Run the training job on the folder's history and remember the fitted model."""
+    run = training_job(spark, history(spark, data_dir), f"{run_dir(spark, 'model')}/fraud_model")
+    _FITTED[(spark.sparkContext.applicationId, data_dir)] = run
+    return run
+
+
+def fitted_on_history(spark: SparkSession, data_dir: str, refresh: bool = False) -> TrainingRun:
+    """The model this application already fitted on the folder's history, else a new fit.
+
+    Fitting is deterministic given the data (hash split, seeded trees), so a
+    scoring job reuses the fitted and saved model instead of refitting it;
+    ``refresh`` forces a new fit, for example after the history changed.
+    """
+    key = (spark.sparkContext.applicationId, data_dir)
+    if refresh or key not in _FITTED:
+        return train_on_history(spark, data_dir)
+    return _FITTED[key]
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> str:
-    return train_on_history(spark, data_dir).model_path
+    return fitted_on_history(spark, data_dir).model_path
 
 
 def one_hot_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +155,7 @@ def train_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every stored transaction with a model trained on the history."""
-    run = train_on_history(spark, data_dir)
+    run = fitted_on_history(spark, data_dir)
     return ml.score_transactions(run.model, staged(spark, data_dir)).select("transaction_id", "fraud_score", "prediction")
 
 
@@ -147,7 +167,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the in-memory and the reloaded model side by side, in one pass."""
-    run = train_on_history(spark, data_dir)
+    run = fitted_on_history(spark, data_dir)
     loaded = PipelineModel.load(run.model_path)
     if ml.model_features(loaded) != run.features:
         raise AssertionError(f"reloaded features {ml.model_features(loaded)} differ from {run.features}")
@@ -161,7 +181,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area under the ROC curve of the model on its own held-out rows."""
-    run = train_on_history(spark, data_dir)
+    run = fitted_on_history(spark, data_dir)
     return ml.holdout_summary(spark, run.scored_test)
 
 

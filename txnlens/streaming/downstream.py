@@ -54,16 +54,30 @@ class MerchantRiskUpdater:
         self.spark = spark
         self.snapshots = BatchFolders(spark, f"{root.rstrip('/')}/snapshots")
         self.current_path = f"{root.rstrip('/')}/current"
+        self._last: int | None = None
 
     def initialise(self, base: DataFrame) -> None:
         self.snapshots.write(merchant_partials(clean_transactions(base)), BASE_BATCH)
         self._publish(BASE_BATCH)
 
+    def _previous(self, batch_id: int) -> int | None:
+        """The newest snapshot before ``batch_id``.
+
+        Snapshots are listed for the first batch this object handles (a run may
+        resume after earlier batches) and on a replay; afterwards the object
+        remembers the one it wrote last.
+        """
+        if self._last is not None and self._last < batch_id:
+            return self._last
+        earlier = [i for i in self.snapshots.ids() if i < batch_id]
+        return max(earlier) if earlier else None
+
     def __call__(self, new_rows: DataFrame, batch_id: int) -> None:
         increment = merchant_partials(filter_positive_amount(new_rows))
-        earlier = [i for i in self.snapshots.ids() if i < batch_id]
-        total = increment if not earlier else merge_merchant_partials(self.snapshots.read_one(max(earlier)), increment)
+        previous = self._previous(batch_id)
+        total = increment if previous is None else merge_merchant_partials(self.snapshots.read_one(previous), increment)
         self.snapshots.write(total, batch_id)
+        self._last = batch_id
         self._publish(batch_id)
 
     def _publish(self, batch_id: int) -> None:

@@ -180,3 +180,22 @@ def test_masked_stream_hides_accounts_and_names(spark, tmp_path):
     rows = spark.read.parquet(out).collect()
     assert len(rows) == 8
     assert all(r.account_number.startswith("ACC_") and r.user_name == "USER_" + r.transaction_id.upper()[:8] for r in rows)
+
+
+def test_merchant_rates_resume_after_a_restart(spark, tmp_path):
+    log_dir = tmp_path / "log"
+    log_dir.mkdir()
+    write_log_file(log_dir, "f0", FILES[0])
+    base = base_store(spark)
+    risk = MerchantRiskUpdater(spark, f"{tmp_path}/risk")
+    risk.initialise(base)
+    store, sink = make_sink(spark, tmp_path, base, [risk])
+    run_ingest(read_messages_stream(spark, str(log_dir), max_files_per_trigger=1), sink, f"{tmp_path}/ck").awaitTermination()
+
+    write_log_file(log_dir, "f1", FILES[1])
+    write_log_file(log_dir, "f2", FILES[2])
+    resumed = MerchantRiskUpdater(spark, f"{tmp_path}/risk")
+    store, sink = make_sink(spark, tmp_path, base, [resumed])
+    run_ingest(read_messages_stream(spark, str(log_dir), max_files_per_trigger=1), sink, f"{tmp_path}/ck").awaitTermination()
+    rates = {r.merchant: (r.total_transactions, r.fraud_count) for r in resumed.read().collect()}
+    assert rates == {"M1": (4, 1), "M2": (1, 1)}

@@ -17,6 +17,9 @@ def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, set to a new local one if unset."""
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named for the session but not yet given to the context: checkpoint() needs both.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.llm.columns import ascii_lower, row_key
+from txnlens.llm.storage import stored
 from txnlens.sources.tables import read_table
 
 #: A word: digits, letters a-z and all characters beyond ASCII.
@@ -74,11 +75,11 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
     """
     windows = benchmark_windows(benchmark, width)
     phrases = windows.select("phrase").distinct()
-    counts = word_counts(docs, phrases.select(F.explode("phrase").alias("term")).distinct())
-    # Read several times from here on, and small: one row for each distinct benchmark window.
-    lookups = rarest_pairs(phrases, counts).checkpoint()
-    terms = lookups.select(F.explode(F.array("term", "other")).alias("term")).distinct()
-    index = positional_index(docs, terms).checkpoint()
+    # The word lists are written first: Spark then knows how small they are and need not shuffle the texts' words.
+    vocabulary = stored(phrases.select(F.explode("phrase").alias("term")).distinct(), "benchmark-words")
+    lookups = stored(rarest_pairs(phrases, word_counts(docs, vocabulary)), "benchmark-lookups")
+    terms = stored(lookups.select(F.explode(F.array("term", "other")).alias("term")).distinct(), "benchmark-rare-words")
+    index = stored(positional_index(docs, terms), "positional-index")
     places = near_pairs(index, lookups.select("term", "other", "gap").distinct(), slop)
     near = F.when(F.col("shift") != 0, F.struct("term", "other", "gap", "at"))
     exact = places.where("shift = 0").join(lookups.withColumnRenamed("at", "offset"), ["term", "other", "gap"])
@@ -99,7 +100,8 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, s
         "n_words",
         F.coalesce(F.size(F.array_distinct(inside)), F.lit(0)).cast("long").alias("n_hit"),
         F.array_distinct(F.transform("hits", lambda w: w["phrase"])).alias("phrases"),
-    ).checkpoint()
+    )
+    hits = stored(hits, "benchmark-hits")
     hit_phrases = hits.select("row", F.explode("phrases").alias("phrase")).distinct()
     items = hit_phrases.join(windows.distinct(), "phrase").groupBy("row").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"))
     return (

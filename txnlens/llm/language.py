@@ -9,7 +9,7 @@ rows set aside turns the scores into calibrated probabilities.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -159,12 +159,12 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
     return LanguageModel(languages, idf, weights, temperature)
 
 
-def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """``doc_id``, ``lang_pred`` and its probability ``score`` for every whole text.
+def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and its probability ``score`` for every whole text.
 
     Null texts and texts without a letter are ``und`` with score 0. Repeated rows each get their own result.
     """
-    return map_texts(docs, lambda: model.predict, {"lang_pred": "string", "score": "double"})
+    return map_texts(docs, lambda: model.predict, {"lang_pred": "string", "score": "double"}, keep)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

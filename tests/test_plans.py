@@ -59,17 +59,13 @@ def test_first_arrival_limit_runs_before_the_shuffle(spark, sf001):
     assert text.count("WindowGroupLimit (") == 2
 
 
-def test_counted_batch_ids_are_broadcast_past_the_store(spark, sf001, tmp_path):
+def test_small_batches_do_not_shuffle_the_store(spark, sf001, tmp_path):
     from txnlens.streaming.ingest import IngestSink, staging_store
 
-    staged = read_table(spark, sf001, "staging_txns")
-    store = staging_store(spark, str(tmp_path / "store"), staged)
-    sink = IngestSink(spark, store)
+    store = staging_store(spark, str(tmp_path / "store"), read_table(spark, sf001, "staging_txns"))
     accepted = events.accepted_events(read_table(spark, sf001, "txn_messages"))
-    count = accepted.count()
-    text = formatted(sink._unstored(accepted, store.keys(), count))
-    assert "BroadcastHashJoin LeftSemi BuildRight" in text
-    sink.broadcast_keys_limit = 0
-    same = sorted(r.log_offset for r in sink._unstored(accepted, store.keys(), count).collect())
-    sink.broadcast_keys_limit = 1_000_000
-    assert same == sorted(r.log_offset for r in sink._unstored(accepted, store.keys(), count).collect())
+    left = IngestSink(spark, store)._unstored(events.first_arrivals(accepted), store.keys())
+    text = formatted(left)
+    assert "ResolvedHint" not in text and "hint" not in text.lower()
+    expected = events.first_arrivals(events.new_rows_only(accepted, store.keys()))
+    assert sorted(r.log_offset for r in left.collect()) == sorted(r.log_offset for r in expected.collect())

@@ -30,8 +30,8 @@ MISSING_FIELD = "missing_field"
 NULL_KEY = "null_key"
 BAD_VALUE = "bad_value"
 
-# ISO-8601 date-time: date, 'T', time, optional fraction, optional Z or +-HH:MM.
-ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})?$"
+# ISO-8601 date-time: date, 'T', time, optional seconds and fraction, optional Z or +-HH, +-HHMM or +-HH:MM.
+ISO_DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)?$"
 
 # Micro-second ISO form written for event timestamps, always in UTC.
 EVENT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -40,9 +40,22 @@ _INTEGER_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 _NUMBER_TYPES = _INTEGER_TYPES + ("FLOAT", "DOUBLE")
 
 
-def parsed_body(value: Column) -> Column:
-    """The body as a VARIANT; NULL when it is NULL, empty or not valid JSON."""
-    return F.try_parse_json(value)
+def sealed_body(value: Column) -> Column:
+    """The array ``[body, seal]`` as a VARIANT; NULL when it is no valid JSON.
+
+    The parser stops at the end of the first value and ignores what follows it. The seal, a hash
+    of the body, is found behind the body only if the body is one value and nothing else.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), value, F.lit(',"'), body_seal(value), F.lit('"]')))
+
+
+def body_seal(value: Column) -> Column:
+    return F.md5(value)
+
+
+def opened_body(sealed: Column, value: Column) -> Column:
+    """The body out of ``sealed_body``; NULL when it is NULL, empty or anything but one JSON value."""
+    return F.when(F.try_variant_get(sealed, "$[1]", "string") == body_seal(value), F.variant_get(sealed, "$[0]", "variant"))
 
 
 def field(body: Column, name: str) -> Column:
@@ -67,11 +80,13 @@ def timestamp_text_ok(text: Column) -> Column:
 def timestamp_as_instant(text: Column) -> Column:
     """An ISO text as an instant; no offset means UTC, so the session zone never applies.
 
-    Once the text matches the ISO pattern, an offset is present exactly when it
-    ends in Z or its sixth character from the end is a sign.
+    Left-out seconds and the short forms of an offset are filled up first. Then an offset is present
+    exactly when the text ends in Z or its sixth character from the end is a sign.
     """
-    has_offset = text.endswith("Z") | F.substring(text, -6, 1).isin("+", "-")
-    with_zone = F.when(has_offset, text).otherwise(F.concat(text, F.lit("Z")))
+    with_seconds = F.regexp_replace(text, r"^([^T]+T\d{2}:\d{2})(?!:)", "$1:00")
+    full = F.regexp_replace(F.regexp_replace(with_seconds, r"(T.*[+-]\d{2})(\d{2})$", "$1:$2"), r"(T.*[+-]\d{2})$", "$1:00")
+    has_offset = full.endswith("Z") | F.substring(full, -6, 1).isin("+", "-")
+    with_zone = F.when(has_offset, full).otherwise(F.concat(full, F.lit("Z")))
     return F.when(timestamp_text_ok(text), F.try_to_timestamp(with_zone).cast("timestamp"))
 
 

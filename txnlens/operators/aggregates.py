@@ -118,7 +118,8 @@ def dataset_summary(df: DataFrame) -> DataFrame:
         F.sum("is_fraud").cast("bigint").alias("fraud_transactions"),
         F.round(F.avg("is_fraud") * 100, 1).alias("fraud_pct"),
         F.sum("amount").cast(AMOUNT_SUM_TYPE).alias("total_amount"),
-        F.round(F.avg("amount"), 2).cast(ROUNDED_MEAN_TYPE).alias("avg_amount"),
+        # From the exact sum: avg() itself rounds to six places, and rounding that again can go up wrongly.
+        F.round(F.try_divide(F.sum("amount").cast(AMOUNT_SUM_TYPE), F.count("amount").cast("decimal(15,0)")), 2).cast(ROUNDED_MEAN_TYPE).alias("avg_amount"),
     )
 
 

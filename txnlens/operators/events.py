@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from txnlens.functions import events as ev
-from txnlens.schema import BASE_COLUMNS, STAGING_COLUMNS
+from txnlens.schema import BASE_COLUMNS
+
+
+def allow_repeated_keys(messages: DataFrame) -> None:
+    """Let the session parse objects with a repeated key, which it would reject as invalid otherwise."""
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | None = None) -> DataFrame:
@@ -18,10 +23,12 @@ def decode_events(messages: DataFrame, value: str = "value", keep: list[str] | N
 
     ``decoded`` is true for accepted messages; for the others ``reason`` names
     the first rule broken and all nine fields are NULL. The body is parsed
-    once and each field is looked up once; later steps reuse those columns.
+    once and each field is looked up once; later steps reuse those columns. Of a repeated key the last value counts.
     """
     keep = ["log_offset"] if keep is None else keep
-    parsed = messages.select(*keep, F.col(value).alias("_value"), ev.parsed_body(F.col(value)).alias("_body"))
+    allow_repeated_keys(messages)
+    sealed = messages.select(*keep, F.col(value).alias("_value"), ev.sealed_body(F.col(value)).alias("_sealed"))
+    parsed = sealed.select(*keep, "_value", ev.opened_body(F.col("_sealed"), F.col("_value")).alias("_body"))
     looked_up = parsed.select(
         *keep,
         "_value",
@@ -79,7 +86,9 @@ def project_event_fields(messages: DataFrame, value: str = "value") -> DataFrame
     """
     required = F.array(*[F.lit(c) for c in BASE_COLUMNS])
     keys = F.json_object_keys(F.col(value))
-    objects = messages.where(ev.is_object(ev.parsed_body(F.col(value)))).select("log_offset", keys.alias("_keys"))
+    allow_repeated_keys(messages)
+    body = ev.opened_body(ev.sealed_body(F.col(value)), F.col(value))
+    objects = messages.where(ev.is_object(body)).select("log_offset", keys.alias("_keys"))
     return objects.select(
         "log_offset",
         F.filter(required, lambda k: ~F.array_contains(F.col("_keys"), k)).alias("missing_fields"),
@@ -118,7 +127,3 @@ def rows_to_store(batch: DataFrame, stored: DataFrame, ingested_at: Column, key:
 def encode_events_json(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """``key`` and one JSON body per row with the nine record fields in order."""
     return df.select(key, ev.encode_event(BASE_COLUMNS).alias("value"))
-
-
-def staging_rows(df: DataFrame) -> DataFrame:
-    return df.select(*STAGING_COLUMNS)

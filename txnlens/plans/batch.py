@@ -31,7 +31,7 @@ SELECT CAST(count(*) AS BIGINT) AS transactions,
        CAST(sum(is_fraud) AS BIGINT) AS fraud_transactions,
        {sqltext.half_up_double("avg(is_fraud) * 100", 1)} AS fraud_pct,
        CAST(sum(amount) AS DECIMAL(22,2)) AS total_amount,
-       {sqltext.mean_amount(f"sum({sqltext.cents()})", "count(amount)")} AS avg_amount
+       {sqltext.exact_mean_amount(f"sum({sqltext.cents()})", "count(amount)")} AS avg_amount
 FROM txn_history
 """
 

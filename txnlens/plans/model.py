@@ -100,28 +100,31 @@ def staged(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "staging_txns")
 
 
-# Models fitted in this Spark application, by data folder: train once, score many times.
-_FITTED: dict[tuple[str, str], TrainingRun] = {}
+# Models fitted in this Spark application, by the history they learnt from: train once, score many times.
+_FITTED: dict[tuple, TrainingRun] = {}
+
+
+def history_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Tells one state of the history from another: its row count and a sum of row hashes."""
+    rows = history(spark, data_dir)
+    state = rows.agg(F.count("*"), F.sum(F.xxhash64(*rows.columns).cast("decimal(20,0)"))).first()
+    return spark.sparkContext.applicationId, data_dir, *state
 
 
 def train_on_history(spark: SparkSession, data_dir: str) -> TrainingRun:
     """Run the training job on the folder's history and remember the fitted model."""
-    run = training_job(spark, history(spark, data_dir), f"{run_dir(spark, 'model')}/fraud_model")
-    _FITTED[(spark.sparkContext.applicationId, data_dir)] = run
-    return run
+    version = history_version(spark, data_dir)
+    _FITTED[version] = training_job(spark, history(spark, data_dir), f"{run_dir(spark, 'model')}/fraud_model")
+    return _FITTED[version]
 
 
-def fitted_on_history(spark: SparkSession, data_dir: str, refresh: bool = False) -> TrainingRun:
-    """The model this application already fitted on the folder's history, else a new fit.
+def fitted_on_history(spark: SparkSession, data_dir: str) -> TrainingRun:
+    """The model this application already fitted on the same history, else a new fit.
 
-    Fitting is deterministic given the data (hash split, seeded trees), so a
-    scoring job reuses the fitted and saved model instead of refitting it;
-    ``refresh`` forces a new fit, for example after the history changed.
+    Fitting is deterministic given the data (hash split, seeded trees), so a scoring job can
+    reuse the model; after any change to the history a new one is fitted.
     """
-    key = (spark.sparkContext.applicationId, data_dir)
-    if refresh or key not in _FITTED:
-        return train_on_history(spark, data_dir)
-    return _FITTED[key]
+    return _FITTED.get(history_version(spark, data_dir)) or train_on_history(spark, data_dir)
 
 
 def train_and_save(spark: SparkSession, data_dir: str) -> str:
@@ -168,7 +171,7 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of the in-memory and the reloaded model side by side, in one pass."""
     run = fitted_on_history(spark, data_dir)
-    loaded = PipelineModel.load(run.model_path)
+    loaded = PipelineModel.read().session(spark.newSession()).load(run.model_path)
     if ml.model_features(loaded) != run.features:
         raise AssertionError(f"reloaded features {ml.model_features(loaded)} differ from {run.features}")
     rows = staged(spark, data_dir).where(F.col("amount").isNotNull())
@@ -186,5 +189,5 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def training_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the whole training job over the history; the hold-out report."""
-    return train_on_history(spark, data_dir).report
+    """Run the whole training job over the history; the hold-out report per class and on average."""
+    return train_on_history(spark, data_dir).report.where(F.col("row") != "accuracy")

@@ -102,17 +102,19 @@ GROUP BY 1
 
 
 def account_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per ACC_ token over the cleaned store: rows, frauds, exact amount, first and last event."""
+    """Per account of the cleaned store, shown by its ACC_ token: rows, frauds, exact amount, first and last event.
+
+    Accounts are told apart by their numbers, so two accounts with the same token stay two rows.
+    """
     kept = cleaning.clean_transactions(read_table(spark, data_dir, "staging_txns"))
-    return kept.where(F.col("account_number").isNotNull()).groupBy(
-        mask_account_number("account_number").alias("account_token")
-    ).agg(
+    per_account = kept.where(F.col("account_number").isNotNull()).groupBy("account_number").agg(
         F.count(F.lit(1)).alias("transactions"),
         F.sum("is_fraud").cast("bigint").alias("fraud_count"),
         F.sum("amount").cast("decimal(22,2)").alias("total_amount"),
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
     )
+    return per_account.select(mask_account_number("account_number").alias("account_token"), *per_account.columns[1:])
 
 
 ACCOUNT_ACTIVITY_SQL = f"""
@@ -121,7 +123,7 @@ SELECT {sqltext.ACCOUNT_TOKEN} AS account_token, CAST(count(*) AS BIGINT) AS tra
        min(timestamp) AS first_seen, max(timestamp) AS last_seen
 FROM {sqltext.cleaned("staging_txns")} AS c
 WHERE account_number IS NOT NULL
-GROUP BY 1
+GROUP BY account_number
 """
 
 

@@ -22,6 +22,12 @@ def mean_amount(cents_sum: str, rows: str) -> str:
     return f"CASE WHEN {rows} > 0 THEN CAST(CAST({cents} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(13,2)) END"
 
 
+def exact_mean_amount(cents_sum: str, rows: str) -> str:
+    """DECIMAL(13,2) mean from an exact sum of cents, rounded half up once."""
+    cents = f"(sign({cents_sum}) * ((abs({cents_sum}) * 2 + {rows}) // (2 * {rows})))"
+    return f"CASE WHEN {rows} > 0 THEN CAST(CAST({cents} AS DECIMAL(38,0)) * 0.01 AS DECIMAL(13,2)) END"
+
+
 def cents(amount: str = "amount") -> str:
     return f"CAST({amount} * 100 AS BIGINT)"
 

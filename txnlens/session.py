@@ -26,6 +26,8 @@ def recommended_conf(input_bytes: int, target_partition_bytes: int = 256 * MIB,
         "spark.sql.session.timeZone": "UTC",
         # Broadcast joins only below 64 MiB of measured size; larger sides are shuffled.
         "spark.sql.autoBroadcastJoinThreshold": str(64 * MIB),
+        # Checkpoints can hold account numbers: they go when no job refers to them any more.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         # Streaming state, where used, lives in RocksDB rather than on the JVM heap.
         "spark.sql.streaming.stateStore.providerClass": (
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

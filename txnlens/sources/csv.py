@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from txnlens.schema import BASE_COLUMNS, base_schema
 
+FILE_ROWS = 1_000_000
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 _CSV_OPTIONS = {
@@ -33,12 +34,12 @@ def read_transactions_csv(
     spark: SparkSession,
     path: str,
     timestamp_type: T.DataType | None = None,
-    multi_line: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read a transactions CSV with a header; a missing path raises, never reads empty.
 
-    ``multi_line`` is needed only when text fields may hold line breaks; it
-    makes each file a single split.
+    With ``multi_line``, text fields may hold line breaks, and each file is read by one task;
+    without it, files are split but a line break in a field makes the read fail.
     """
     schema = base_schema(timestamp_type or T.TimestampNTZType())
     reader = (
@@ -57,7 +58,8 @@ def read_transactions_csv(
 def write_transactions_csv(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Replace ``path`` with a header CSV of the record columns in record order.
 
-    One file per partition; there is no index column. Writing twice leaves one copy.
+    There is no index column. Writing twice leaves one copy. No file has more than ``FILE_ROWS``
+    rows, since a file with line breaks in its fields is read by a single task.
     """
     cols = columns or BASE_COLUMNS
-    df.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).option("quoteAll", "false").csv(path)
+    df.select(*cols).write.mode("overwrite").options(**_CSV_OPTIONS).option("quoteAll", "false").option("maxRecordsPerFile", FILE_ROWS).csv(path)

@@ -12,14 +12,13 @@ Each micro-batch runs, inside ``foreachBatch``:
 5. hand the new rows to any downstream step (clean table, merchant rates).
 
 Every write goes to the batch's own ``batch_id=N`` folder, and the check for
-stored ids ignores that folder, so a batch replayed after a restart produces
-the same rows and rewrites them: nothing is stored twice. The streaming
+stored ids ignores that folder. A batch that is replayed after its commit leaves the
+store as it is: nothing is stored twice or stamped anew. The streaming
 checkpoint makes a restart resume after the last committed batch.
 
 Scale note: the stored-id check reads the key column of the store once per
-micro-batch (a pruned, single-column scan). Batches with a counted number of
-ids up to ``broadcast_keys_limit`` broadcast their ids, so the store is never
-shuffled; larger batches use a shuffled anti-join.
+micro-batch (a pruned, single-column scan). Repeats within the batch are reduced first, and
+where the batch's ids are small, Spark broadcasts them and does not shuffle the store.
 """
 
 from __future__ import annotations
@@ -47,7 +46,6 @@ class IngestSink:
     ``store`` receives staging rows (``ingested_at`` stamped by ``clock``).
     ``keep_offset`` stores ``log_offset`` as well (for a dedup-only output).
     ``downstream`` callables get ``(new_rows, batch_id)`` after the commit.
-    ``broadcast_keys_limit`` caps the number of batch ids that may be broadcast.
     """
 
     def __init__(
@@ -59,7 +57,6 @@ class IngestSink:
         clock: Clock = utc_now,
         stamp: bool = True,
         downstream: list[Callable[[DataFrame, int], None]] | None = None,
-        broadcast_keys_limit: int = 1_000_000,
     ):
         self.spark = spark
         self.store = store
@@ -68,23 +65,15 @@ class IngestSink:
         self.clock = clock
         self.stamp = stamp
         self.downstream = downstream or []
-        self.broadcast_keys_limit = broadcast_keys_limit
 
-    def _unstored(self, accepted: DataFrame, stored: DataFrame | None, accepted_count: int) -> DataFrame:
-        """Accepted rows whose id is not stored.
+    def _unstored(self, arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
+        """First arrivals whose id is not stored.
 
-        When the batch's ids are few (counted, not assumed), they are broadcast
-        and the store's key column is streamed past them once, with no shuffle
-        of the store; only the few ids found stored are then removed from the
-        batch. Larger batches fall back to a shuffled anti-join.
+        The store's keys are first cut down to those of the batch, so only ids found in both are taken off.
         """
         if stored is None:
-            return accepted
-        if accepted_count <= self.broadcast_keys_limit:
-            batch_keys = accepted.select("transaction_id").where(F.col("transaction_id").isNotNull()).distinct()
-            found = stored.join(F.broadcast(batch_keys), "transaction_id", "left_semi")
-            return accepted.join(found, "transaction_id", "left_anti")
-        return new_rows_only(accepted, stored)
+            return arrivals
+        return new_rows_only(arrivals, stored.join(arrivals.select("transaction_id"), "transaction_id", "left_semi"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         decoded = decode_events(batch.select("log_offset", "value")).persist()
@@ -104,15 +93,15 @@ class IngestSink:
                 rejected.write.format("noop").mode("overwrite").save()
             accepted = decoded.where("decoded").select(*BASE_COLUMNS, "log_offset")
             stored = self.store.keys(excluding_batch=batch_id)
-            accepted_count = int(seen_msgs.get["accepted"])
-            fresh = self._unstored(accepted, stored, accepted_count)
-            new_rows = first_arrivals(fresh)
+            new_rows = self._unstored(first_arrivals(accepted), stored)
             if self.stamp:
                 at = self.clock(batch_id)
                 new_rows = new_rows.withColumn("ingested_at", F.lit(at).cast("timestamp"))
-            self.store.commit(new_rows.observe(seen_new, F.count(F.lit(1)).alias("stored_new")), batch_id)
+            replayed = batch_id in self.store.batches.ids()
+            if not replayed:  # a committed batch keeps its rows and their commit time
+                self.store.commit(new_rows.observe(seen_new, F.count(F.lit(1)).alias("stored_new")), batch_id)
             if self.audit is not None:
-                msgs, stored_new = seen_msgs.get, int(seen_new.get["stored_new"])
+                msgs, stored_new = seen_msgs.get, self.store.batches.read_one(batch_id).count() if replayed else int(seen_new.get["stored_new"])
                 row = (
                     int(msgs["messages_read"]),
                     int(msgs["rejected"]),

@@ -1,17 +1,15 @@
 """Append-only keyed stores with insert-if-absent commits.
 
 A store is an optional read-only base table plus one folder per committed
-micro-batch (``batch_id=N``). A batch replayed after a failure rewrites its own
-folder with the same rows, so a replay never stores anything twice. The rows
-of one batch become visible together when Spark's job commit publishes the
-folder; a failed write publishes nothing.
+micro-batch (``batch_id=N``). A folder counts from the moment Spark marks its write as
+complete, so the rows of one batch become visible together, and a half-written
+batch not at all. A batch that is replayed after its commit is left as it is.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 
 class BatchFolders:
@@ -28,26 +26,19 @@ class BatchFolders:
         df.write.mode("overwrite").parquet(self.path(batch_id))
 
     def ids(self) -> list[int]:
-        """Committed batch ids, from the file listing (no data is read)."""
-        import re
-
-        try:
-            files = self.spark.read.option("basePath", self.root).parquet(f"{self.root}/batch_id=*").inputFiles()
-        except AnalysisException:
-            return []
-        found = {int(m.group(1)) for f in files for m in [re.search(r"batch_id=(-?\d+)", f)] if m}
-        return sorted(found)
+        """Committed batch ids: those whose folder has the marker that Spark writes last. No data is read."""
+        context = self.spark.sparkContext
+        markers = context._jvm.org.apache.hadoop.fs.Path(f"{self.root}/batch_id=*/_SUCCESS")
+        found = markers.getFileSystem(context._jsc.hadoopConfiguration()).globStatus(markers)
+        return sorted(int(f.getPath().getParent().getName().removeprefix("batch_id=")) for f in found or [])
 
     def read_one(self, batch_id: int) -> DataFrame:
         return self.spark.read.parquet(self.path(batch_id))
 
-    def read(self, schema=None) -> DataFrame | None:
+    def read(self) -> DataFrame | None:
         """All committed folders, with their ``batch_id``; None before the first commit."""
-        try:
-            reader = self.spark.read.option("basePath", self.root)
-            return reader.parquet(f"{self.root}/batch_id=*")
-        except AnalysisException:
-            return None
+        ids = self.ids()
+        return self.spark.read.option("basePath", self.root).parquet(*map(self.path, ids)) if ids else None
 
 
 class KeyedStore:

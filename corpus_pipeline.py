@@ -42,10 +42,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The documents of the mixture, with ``epochs``, the number of times that training reads each."""
-    mixture = mixing.mix_sources(docs.withColumn("domain", mixing.text_form(F.col("text")))).where("epochs > 0")
-    chosen = mixture.groupBy("row").agg(F.max("epochs").alias("epochs"))
-    return docs.withColumn("row", row_key()).join(chosen, "row").select(*docs.columns, "epochs")
+    """The documents of the mixture, with ``epochs``, how often training reads each, and ``part``, the first tokens that it reads once more."""
+    mixture = mixing.mix_sources(docs.withColumn("domain", mixing.text_form(F.col("text")))).where("epochs > 0 OR part > 0")
+    chosen = mixture.groupBy("row").agg(F.max("epochs").alias("epochs"), F.max("part").alias("part"))
+    return docs.withColumn("row", row_key()).join(chosen, "row").select(*docs.columns, "epochs", "part")
 
 
 STAGES = [

@@ -38,8 +38,13 @@ def leaves(mark: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """How alike two fingerprints are, from 0 to 1: 1 for equal roots, else the share of sentences in both (Dice)."""
-    both = F.transform(F.array(F.struct(leaves(a).alias("a"), leaves(b).alias("b"))), lambda x: 2.0 * F.size(F.array_intersect(x["a"], x["b"])) / (F.size(x["a"]) + F.size(x["b"])))[0]
+    """How alike two fingerprints are, from 0 to 1: 1 for equal roots, else the share of sentences in both (Dice).
+
+    Different texts stay below 1 even if they have the same sentences in another order.
+    """
+    total = lambda x: F.size(x["a"]) + F.size(x["b"])
+    shared = lambda x: F.least(2.0 * F.size(F.array_intersect(x["a"], x["b"])) / total(x), 1 - 1 / total(x))
+    both = F.transform(F.array(F.struct(leaves(a).alias("a"), leaves(b).alias("b"))), shared)[0]
     return F.when(F.left(a, F.lit(32)) == F.left(b, F.lit(32)), 1.0).otherwise(both)
 
 

@@ -150,7 +150,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
     examples = []
     for _, lang, grams, counts in taught:
         at = np.frombuffer(grams, np.int32)
-        examples.append((at, model.vector(at, np.frombuffer(counts, np.int32)), languages.index(lang)))
+        examples.append((at, model.vector(at, np.frombuffer(counts, np.int32)).astype(np.float32), languages.index(lang)))
     aside = examples[::5] if len(examples) >= 50 else []
     learnt = [x for i, x in enumerate(examples) if i % 5] if aside else examples
     weights = follow_the_leader(learnt, len(languages), alpha, l1, l2, epochs, seed)

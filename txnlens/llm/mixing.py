@@ -76,9 +76,10 @@ def mix_sources(docs: DataFrame, budget: float | None = None, weights: Mapping[s
     """How many times the mixture reads each document.
 
     ``docs`` has ``doc_id``, ``text`` and the columns ``domain``, ``lang`` and ``source``; a null one is ``unknown``.
-    Columns: ``doc_id``, ``row`` (see ``row_key``), the levels, ``n_tokens`` and ``epochs``, 0 for documents that are left
-    out. A source reads all its documents as often as its budget allows, then those at the start of one
-    more epoch whose tokens fit in what remains. Rows equal in id and text are read equally often, and the
+    Columns: ``doc_id``, ``row`` (see ``row_key``), the levels, ``n_tokens``, ``epochs``, the number of full readings, and
+    ``part``, the first tokens to read once more where the budget ends inside the document. Both are 0 for documents
+    that are left out. A source reads all its documents as often as its budget allows, then the
+    beginning of one more epoch. Rows equal in id and text are read equally often, and the
     tokens of each count. Documents without words cost nothing and are read in the full epochs only.
 
     ``steps`` cuts each epoch into parts by the hash that orders it: whole parts are taken by their sums, and
@@ -102,9 +103,10 @@ def mix_sources(docs: DataFrame, budget: float | None = None, weights: Mapping[s
     whole = whole.withColumn("extra", (F.col("n_tokens") > 0) & (F.col("rest") > 0) & (F.col("end").isNull() | (F.col("step") < F.col("end.step"))))
     last = placed.where("n_tokens > 0 AND rest > 0 AND step = end.step")
     inside = F.sum("n_tokens").over(Window.partitionBy(*LEVELS).orderBy("order", "doc_id"))
-    last = last.withColumn("extra", F.col("end.before") + inside <= F.col("rest"))
-    chosen = whole.unionByName(last)
-    return chosen.select("doc_id", "row", *LEVELS, "n_tokens", (F.col("full") + F.col("extra").cast("int")).cast("long").alias("epochs"))
+    last = last.withColumn("left", F.col("rest") - F.col("end.before") - inside + F.col("n_tokens"))
+    last = last.withColumn("extra", F.col("left") >= F.col("n_tokens")).withColumn("part", F.when(~F.col("extra") & (F.col("left") > 0), F.floor("left")).otherwise(0))
+    chosen = whole.withColumn("part", F.lit(0).cast("long")).unionByName(last.drop("left"))
+    return chosen.select("doc_id", "row", *LEVELS, "n_tokens", (F.col("full") + F.col("extra").cast("int")).cast("long").alias("epochs"), "part")
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

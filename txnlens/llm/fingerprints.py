@@ -84,7 +84,8 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     ``edited_fingerprint``, ``near_edited`` and ``near_next``, the likeness to the edited and to the next text.
     Null texts count as empty. Rows that are equal in id and text count once in the order and are all returned.
     """
-    marked = docs.select("doc_id", row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
+    # Both joins read the same columns, so Spark shuffles the texts once; the id is in the row key.
+    marked = docs.select(row_key().alias("row"), F.coalesce("text", F.lit("")).alias("text"), fingerprint(F.col("text")).alias("fingerprint"))
     # Each row asks the next one for the beginning that it needs, so no more text than that is sent.
     asked = following(docs).select(F.col("next").alias("row"), F.col("row").alias("for"), F.floor(F.col("n_chars") / 3).cast("int").alias("n"))
     sent = marked.join(asked, "row").select(F.col("for").alias("row"), "n", F.left("text", F.col("n")).alias("begins"), F.col("fingerprint").alias("next_fingerprint"))
@@ -92,7 +93,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     pairs = marked.join(sent.dropDuplicates(["row"]), "row").withColumn("edited", F.concat(kept, "begins"))
     edited = pairs.withColumn("edited_fingerprint", fingerprint(F.col("edited")))
     return edited.select(
-        "doc_id",
+        F.col("row.id").alias("doc_id"),
         F.char_length("text").cast("long").alias("n_chars"),
         "edited",
         "fingerprint",

@@ -84,8 +84,8 @@ def rank_by_fraud_rate(merchant_risk: DataFrame) -> DataFrame:
     """Add ``rank``: 1 plus the number of merchants with a strictly higher rounded rate.
 
     Ties share a rank; NULL rates rank after every non-NULL rate. The rank is
-    computed on the table of distinct rates (bounded by the rounding), which is
-    broadcast back to the merchants, so no task ever holds every merchant.
+    computed on the table of distinct rates, which the rounding keeps small, and
+    joined back to the merchants, so no task ever holds every merchant.
     The merchant table is read twice, so it is checkpointed first (one row per
     merchant): both reads then see the same rows.
     """
@@ -97,7 +97,7 @@ def rank_by_fraud_rate(merchant_risk: DataFrame) -> DataFrame:
         F.col("fraud_rate_pct").alias("_rate"),
         (F.lit(1) + F.coalesce(F.sum("_merchants").over(higher), F.lit(0))).cast("int").alias("rank"),
     )
-    joined = merchant_risk.join(F.broadcast(ranks), merchant_risk["fraud_rate_pct"].eqNullSafe(ranks["_rate"]))
+    joined = merchant_risk.join(ranks, merchant_risk["fraud_rate_pct"].eqNullSafe(ranks["_rate"]))
     return joined.select(*MERCHANT_RISK_COLUMNS, "rank")
 
 

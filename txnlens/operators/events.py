@@ -103,13 +103,18 @@ def conform_staging(accepted: DataFrame, ingested_at: Column) -> DataFrame:
     return accepted.select(*BASE_COLUMNS, ingested_at.cast("timestamp").alias("ingested_at"), "log_offset")
 
 
-def first_arrivals(accepted: DataFrame, key: str = "transaction_id", order: str = "log_offset") -> DataFrame:
-    """Per id, the message with the lowest offset; later repeats go, identical or not.
+def log_position(messages: DataFrame) -> list[str]:
+    """The columns that place a message in its log. Offsets repeat across the partitions of a topic."""
+    return [c for c in ("partition", "log_offset") if c in messages.columns]
+
+
+def first_arrivals(accepted: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Per id, the message that comes first by partition (if any) and offset; later repeats go, identical or not.
 
     The per-id limit is applied on each map partition before the shuffle, so a
     hot id costs one row per partition, not all of its repeats.
     """
-    w = Window.partitionBy(key).orderBy(F.col(order).asc())
+    w = Window.partitionBy(key).orderBy(*log_position(accepted))
     return accepted.withColumn("_arrival", F.row_number().over(w)).where(F.col("_arrival") == 1).drop("_arrival")
 
 
@@ -120,10 +125,32 @@ def new_rows_only(batch: DataFrame, stored: DataFrame, key: str = "transaction_i
 
 def rows_to_store(batch: DataFrame, stored: DataFrame, ingested_at: Column, key: str = "transaction_id") -> DataFrame:
     """Insert-if-absent: new ids only, first arrival per id, stamped with the commit time."""
-    fresh = first_arrivals(new_rows_only(batch, stored, key), key)
+    fresh = new_rows_only(first_arrivals(batch, key), stored, key)
     return fresh.select(*BASE_COLUMNS, ingested_at.cast("timestamp").alias("ingested_at"))
 
 
 def encode_events_json(df: DataFrame, key: str = "transaction_id") -> DataFrame:
     """``key`` and one JSON body per row with the nine record fields in order."""
     return df.select(key, ev.encode_event(BASE_COLUMNS).alias("value"))
+
+
+def lost_corrections(accepted: DataFrame, stored: DataFrame, key: str = "transaction_id") -> DataFrame:
+    """Accepted messages that were skipped as repeats although they differ from the row that was stored.
+
+    The stored row is the one of ``stored`` or, for a new id, the first accepted message. One row per such
+    message: its offset and id, the fields that differ, and the amount on either side.
+    """
+    fields = [c for c in BASE_COLUMNS if c != key]
+    first = first_arrivals(accepted)
+    kept = F.struct(*fields)
+    old = stored.join(first, key, "left_semi").select(key, kept.alias("_kept"), F.lit(None).cast("bigint").alias("_from"))
+    new = new_rows_only(first, stored, key).select(key, kept.alias("_kept"), F.col("log_offset").alias("_from"))
+    skipped = accepted.join(old.unionByName(new), key).where(~F.col("log_offset").eqNullSafe(F.col("_from")))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"_kept.{c}")), F.lit(c)) for c in fields]))
+    return skipped.select(
+        "log_offset",
+        key,
+        changed.alias("changed_fields"),
+        F.col("_kept.amount").alias("stored_amount"),
+        F.col("amount").alias("sent_amount"),
+    ).where(F.size("changed_fields") > 0)

@@ -8,6 +8,8 @@ stage, so a reloaded model encodes new rows exactly as during training.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from txnlens.workspace import shared_dir
+
 LABEL = "is_fraud"
 WEIGHT = "_weight"
 TYPE_COLUMN = "transaction_type"
@@ -32,12 +36,19 @@ TREE_SETTINGS = {"maxIter": 100, "maxDepth": 6, "stepSize": 0.3, "maxBins": 256,
 def type_categories(df: DataFrame, column: str = TYPE_COLUMN) -> DataFrame:
     """Distinct non-NULL values by code point: position, category, dropped (position 0).
 
-    The window runs over the distinct values only, whose number is the size
-    of the category vocabulary, not of the data.
+    Types are free text, so there may be many: they are dealt out by range and numbered within each
+    range, and only the sizes of the ranges are summed in one place.
     """
+    shared_dir(df.sparkSession)
     distinct = df.select(F.col(column).alias("category")).where(F.col("category").isNotNull()).distinct()
-    ordered = distinct.withColumn("position", (F.row_number().over(Window.orderBy("category")) - 1).cast("int"))
-    return ordered.select("position", "category", (F.col("position") == 0).alias("dropped"))
+    ranges = distinct.repartitionByRange("category").withColumn("_range", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = ranges.groupBy("_range").agg(F.count("*").alias("_size"))
+    starts = sizes.select("_range", F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy("_range").orderBy("category")) - 1
+    numbered = ranges.withColumn("_within", within).join(starts, "_range")
+    position = (F.col("_start") + F.col("_within")).cast("int")
+    return numbered.select(position.alias("position"), "category", (position == 0).alias("dropped"))
 
 
 def category_list(df: DataFrame, column: str = TYPE_COLUMN) -> list[str]:
@@ -97,6 +108,32 @@ def feature_columns(
     return numeric
 
 
+def threshold_tradeoff(scored: DataFrame, thresholds: list[Decimal]) -> DataFrame:
+    """What each score threshold would cost and catch: alerts, frauds among them, precision and recall.
+
+    ``scored`` holds fraud_score and the label. All thresholds are counted in one pass; 0 stands for a share of nothing.
+    """
+    above = [F.col("fraud_score") > F.lit(float(t)) for t in thresholds]
+    fraud = F.col(LABEL) == 1
+    counts = scored.agg(
+        F.count_if(fraud).alias("_frauds"),
+        F.array(*[F.struct(F.count_if(a).alias("alerts"), F.count_if(a & fraud).alias("frauds_caught")) for a in above]).alias("_counts"),
+    )
+    rows = counts.select("_frauds", F.posexplode("_counts").alias("_i", "_c")).select("_frauds", "_i", "_c.*")
+    steps = F.array(*[F.lit(t).cast("decimal(3,2)") for t in thresholds])
+
+    def share(part: str, whole: str):
+        return F.coalesce(F.try_divide(F.col(part), F.col(whole)), F.lit(0.0))
+
+    return rows.select(
+        F.get(steps, "_i").alias("threshold"),
+        "alerts",
+        "frauds_caught",
+        share("frauds_caught", "alerts").alias("precision"),
+        share("frauds_caught", "_frauds").alias("recall"),
+    )
+
+
 def split_label(key: str = "transaction_id", seed: int = SPLIT_SEED, test_share: float = TEST_SHARE):
     """'test' or 'train' from a hash of the seed and the row key only.
 

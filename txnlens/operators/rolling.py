@@ -9,14 +9,14 @@ to one task. Instead the volume is written as a difference of prefix sums,
 ``prefix(t) - prefix(t - span)``, where ``prefix(x)`` counts the account's rows
 with t' <= x:
 
-1. each row yields a data point at t and a probe at t - span (one pass, two
-   rows out);
+1. the rows of an account at one instant are summed into one, which yields a
+   data point at t and a probe at t - span;
 2. points and probes are partitioned by (account, time bucket) and a running
    sum inside the bucket gives the part of each prefix that falls in the
-   bucket, so the largest task holds one account's rows of one bucket;
+   bucket, so the largest task holds one account's instants of one bucket;
 3. the totals of earlier buckets come from a per-(account, bucket) table,
    which partial aggregation makes small, and are added on;
-4. point and probe meet again in one aggregate on the row's unique key.
+4. point and probe meet again per account and instant, and go back to the rows.
 
 The narrow input (key, account, time, amount) is checkpointed first: it is
 read twice, and both reads must see the same rows even when the input was
@@ -83,8 +83,7 @@ def rolling_volume(
 ) -> DataFrame:
     """Trailing ``days``-day count and amount per account, one row per input row.
 
-    ``key`` must be unique among the rows (cleaned transactions are). The
-    bucket width bounds the largest partition; results do not depend on it.
+    The bucket width bounds the largest partition; results do not depend on it.
     By default it is chosen from the data so the busiest (account, bucket)
     holds about ``rows_per_bucket`` rows (an hour when data is sparse).
     ``checkpoint`` needs the session's checkpoint folder.
@@ -114,82 +113,50 @@ def rolling_volume(
     def bucket(at):
         return F.floor(at / F.lit(width)).cast("bigint")
 
-    point = F.struct(
-        micros.alias("_at"),
-        F.col(time).alias("_time"),
-        F.lit(1).cast("bigint").alias("_is_row"),
-        F.col(amount).alias("_amt"),
-        F.lit(0).alias("_probe"),
+    # From here on the rows of one account at one instant are one row, however many there are.
+    instants = complete.groupBy(F.col(account).alias("_acct"), micros.alias("_at")).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum(amount).alias("_amt")
     )
+    point = F.struct(F.col("_at").alias("_pos"), F.col("_n"), F.col("_amt"), F.lit(False).alias("_probe"))
     probe = F.struct(
-        (micros - F.lit(span)).alias("_at"),
-        F.lit(None).cast(time_type).alias("_time"),
-        F.lit(0).cast("bigint").alias("_is_row"),
-        F.lit(None).cast(AMOUNT_TYPE).alias("_amt"),
-        F.lit(1).alias("_probe"),
+        (F.col("_at") - F.lit(span)).alias("_pos"),
+        F.lit(0).cast("bigint").alias("_n"),
+        F.lit(None).cast(SUM_TYPE).alias("_amt"),
+        F.lit(True).alias("_probe"),
     )
-    both = complete.select(
-        F.col(key).alias("_key"), F.col(account).alias("_acct"), F.inline(F.array(point, probe))
-    ).withColumn("_bucket", bucket(F.col("_at")))
+    both = instants.select("_acct", "_at", F.inline(F.array(point, probe))).withColumn("_bucket", bucket(F.col("_pos")))
 
-    in_bucket = Window.partitionBy("_acct", "_bucket").orderBy("_at").rangeBetween(Window.unboundedPreceding, 0)
+    zero = F.lit(0).cast(SUM_TYPE)
+    in_bucket = Window.partitionBy("_acct", "_bucket").orderBy("_pos").rangeBetween(Window.unboundedPreceding, 0)
     local = both.select(
-        "_key",
         "_acct",
-        "_time",
+        "_at",
         "_bucket",
         "_probe",
-        F.sum("_is_row").over(in_bucket).alias("_cnt_in"),
-        F.coalesce(F.sum("_amt").over(in_bucket), F.lit(0).cast(SUM_TYPE)).alias("_amt_in"),
+        F.sum("_n").over(in_bucket).alias("_cnt_in"),
+        F.coalesce(F.sum("_amt").over(in_bucket), zero).alias("_amt_in"),
     )
 
-    # Per (account, bucket): data totals, with zero rows for buckets that only hold probes.
-    totals = (
-        complete.select(
-            F.col(account).alias("_acct"),
-            F.inline(
-                F.array(
-                    F.struct(bucket(micros).alias("_bucket"), F.lit(1).cast("bigint").alias("_n"), F.col(amount).alias("_a")),
-                    F.struct(
-                        bucket(micros - F.lit(span)).alias("_bucket"),
-                        F.lit(0).cast("bigint").alias("_n"),
-                        F.lit(None).cast(AMOUNT_TYPE).alias("_a"),
-                    ),
-                )
-            ),
-        )
-        .groupBy("_acct", "_bucket")
-        .agg(F.sum("_n").alias("_n"), F.coalesce(F.sum("_a"), F.lit(0).cast(SUM_TYPE)).alias("_a"))
-    )
+    # Per (account, bucket): data totals, zero for buckets that only hold probes.
+    totals = both.groupBy("_acct", "_bucket").agg(F.sum("_n").alias("_n"), F.coalesce(F.sum("_amt"), zero).alias("_a"))
     earlier = Window.partitionBy("_acct").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_acct",
         "_bucket",
         F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_cnt_before"),
-        F.coalesce(F.sum("_a").over(earlier), F.lit(0)).alias("_amt_before"),
+        F.coalesce(F.sum("_a").over(earlier), zero).alias("_amt_before"),
     )
 
-    prefixes = local.join(offsets, ["_acct", "_bucket"]).select(
-        "_key",
-        "_acct",
-        "_time",
-        "_probe",
-        (F.col("_cnt_before") + F.col("_cnt_in")).alias("_cnt"),
-        (F.col("_amt_before") + F.col("_amt_in")).alias("_sum"),
-    )
-    at_row = F.col("_probe") == 0
-    at_probe = F.col("_probe") == 1
-    per_row = prefixes.groupBy("_key").agg(
-        F.max("_acct").alias("_acct"),
-        F.max("_time").alias("_time"),
-        (F.max(F.when(at_row, F.col("_cnt"))) - F.max(F.when(at_probe, F.col("_cnt")))).alias(count_name),
-        (F.max(F.when(at_row, F.col("_sum"))) - F.max(F.when(at_probe, F.col("_sum")))).alias(amount_name),
-    )
-    result = per_row.select(
-        F.col("_key").alias(key),
-        F.col("_acct").alias(account),
-        F.col("_time").alias(time),
-        F.col(count_name).cast("bigint").alias(count_name),
-        F.col(amount_name).cast(SUM_TYPE).alias(amount_name),
+    sign = F.when(F.col("_probe"), -1).otherwise(1)
+    volumes = (
+        local.join(offsets, ["_acct", "_bucket"])
+        .groupBy("_acct", "_at")
+        .agg(
+            F.sum(sign * (F.col("_cnt_before") + F.col("_cnt_in"))).cast("bigint").alias(count_name),
+            F.sum(sign * (F.col("_amt_before") + F.col("_amt_in")).cast(SUM_TYPE)).cast(SUM_TYPE).alias(amount_name),
+        )
     )
+    result = complete.withColumn("_at", micros).join(
+        volumes.withColumnRenamed("_acct", account), [account, "_at"]
+    ).select(key, account, time, count_name, amount_name)
     return result.unionByName(incomplete)

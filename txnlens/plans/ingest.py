@@ -11,7 +11,7 @@ from txnlens.operators import events
 from txnlens.schema import BASE_COLUMNS, STAGING_COLUMNS
 from txnlens.sources.tables import read_table
 from txnlens.streaming.store import KeyedStore
-from txnlens.workspace import run_dir
+from txnlens.workspace import run_dir, shared_dir
 
 _TEXT_FIELDS = ["transaction_id", "user_name", "account_number", "merchant", "transaction_type", "location"]
 _ALL_FIELDS = _TEXT_FIELDS[:3] + ["amount"] + _TEXT_FIELDS[3:] + ["timestamp", "is_fraud"]
@@ -147,3 +147,25 @@ def insert_ignore(spark: SparkSession, data_dir: str, commit_time: dt.datetime |
     rows = events.rows_to_store(batch, store.keys(excluding_batch=batch_id), F.lit(at))
     store.commit(rows, batch_id)
     return store.read()
+
+
+def lost_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections that ingest dropped because their transaction was already stored."""
+    shared_dir(spark)
+    accepted = events.accepted_events(messages(spark, data_dir)).checkpoint()  # decoded once, read several times
+    return events.lost_corrections(accepted, read_table(spark, data_dir, "staging_txns"))
+
+
+_CHANGED = ", ".join(f"CASE WHEN a.{c} IS DISTINCT FROM s.{c} THEN '{c}' END" for c in BASE_COLUMNS)
+_STORED_FIELDS = ", ".join(BASE_COLUMNS)
+
+LOST_CORRECTIONS_SQL = f"""
+SELECT * FROM (
+  SELECT a.log_offset, a.transaction_id, list_filter([{_CHANGED}], lambda c: c IS NOT NULL) AS changed_fields,
+         s.amount AS stored_amount, a.amount AS sent_amount
+  FROM ({ACCEPTED_MESSAGES_SQL}) AS a
+  JOIN (SELECT {_STORED_FIELDS} FROM staging_txns
+        UNION ALL SELECT {_STORED_FIELDS} FROM ({FIRST_NEW_ARRIVALS_SQL}) AS n) AS s USING (transaction_id)
+) AS compared
+WHERE len(changed_fields) > 0
+"""

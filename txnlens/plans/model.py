@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from decimal import Decimal
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
@@ -61,11 +62,16 @@ UNION ALL SELECT 'weighted avg', coalesce((p0 * s0 + p1 * s1) / nullif(n, 0), 0.
 class TrainingRun:
     model: PipelineModel
     model_path: str
-    categories: list[str]
+    history: DataFrame
     features: list[str]
     report: DataFrame
     scored_test: DataFrame
 
+    @property
+    def categories(self) -> list[str]:
+        """The transaction types of the history, gathered only when asked for."""
+        return ml.category_list(self.history)
+
 
 def training_job(
     spark: SparkSession,
@@ -77,7 +83,7 @@ def training_job(
 ) -> TrainingRun:
     """Encode, split, fit, report and save (replacing any earlier model at ``model_path``)."""
     rows = ml.labelled_rows(labelled_history)
-    categories = ml.category_list(labelled_history)
+    categories = ml.category_list(labelled_history) if include_indicators else []
     split = ml.train_test_split(rows, seed=seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -89,7 +95,7 @@ def training_job(
     log.info("features used: %s", features)
     for r in report.collect():
         log.info("hold-out %s", r.asDict())
-    return TrainingRun(model, model_path, categories, features, report, scored)
+    return TrainingRun(model, model_path, labelled_history, features, report, scored)
 
 
 def history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +145,7 @@ def one_hot_type(spark: SparkSession, data_dir: str) -> DataFrame:
 def select_features(spark: SparkSession, data_dir: str, include_indicators: bool = False) -> DataFrame:
     """Feature columns of the encoded history, in order."""
     h = history(spark, data_dir)
-    encoded = ml.one_hot(h.limit(0), ml.category_list(h))
+    encoded = ml.one_hot(h.limit(0), ml.category_list(h) if include_indicators else [])
     names = ml.feature_columns(encoded.schema, include_indicators=include_indicators)
     return spark.createDataFrame(list(enumerate(names)), "position int, feature string")
 
@@ -162,6 +168,14 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.score_transactions(run.model, staged(spark, data_dir)).select("transaction_id", "fraud_score", "prediction")
 
 
+def threshold_tradeoff(spark: SparkSession, data_dir: str, thresholds: list[Decimal] | None = None) -> DataFrame:
+    """Alerts and frauds caught in the labelled store at each score threshold, by default 0.05 to 0.95."""
+    thresholds = thresholds or [Decimal(5 * i) / 100 for i in range(1, 20)]
+    run = fitted_on_history(spark, data_dir)
+    scored = ml.score_transactions(run.model, ml.labelled_rows(staged(spark, data_dir)))
+    return ml.threshold_tradeoff(scored, thresholds)
+
+
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report of the fixed rule ``amount > 5000`` against the stored labels."""
     rows = ml.labelled_rows(staged(spark, data_dir))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from txnlens.operators import masking, quality
 from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
+from txnlens.workspace import run_dir
+
+log = logging.getLogger(__name__)
 
 _NULL_IDS = "count(*) FILTER (WHERE transaction_id IS NULL)"
 _AMOUNTS = "count(*) FILTER (WHERE amount <= 0)"
@@ -82,6 +87,40 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.quality_report(masked_extract(spark, data_dir))
 
 
+def release_handoff(rows: DataFrame, released: str, quarantine: str) -> None:
+    """Replace the released table with ``rows`` if all five checks pass; else raise, naming every failed check.
+
+    The rows at fault are written to ``quarantine`` first, whatever the outcome.
+    """
+    quality.rows_at_fault(rows).write.mode("overwrite").parquet(quarantine)
+    quality.enforce(quality.quality_report(rows))
+    rows.write.mode("overwrite").parquet(released)
+
+
+def gated_handoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try to release the masked extract; the rows that stand in its way, each with the checks it breaks."""
+    base = run_dir(spark, "handoff")
+    try:
+        release_handoff(masked_extract(spark, data_dir), f"{base}/released", f"{base}/quarantine")
+    except quality.QualityGateError as error:
+        log.error("hand-off not released: %s", error)
+    return spark.read.parquet(f"{base}/quarantine")
+
+
+GATED_HANDOFF_SQL = """
+SELECT * FROM (
+  SELECT *, list_filter([
+    CASE WHEN transaction_id IS NULL THEN 'no_null_transaction_ids' END,
+    CASE WHEN amount <= 0 THEN 'no_negative_amounts' END,
+    CASE WHEN NOT starts_with(account_number, 'ACC_') THEN 'pii_masked_accounts' END,
+    CASE WHEN NOT starts_with(user_name, 'USER_') THEN 'pii_masked_names' END
+  ], lambda c: c IS NOT NULL) AS failed_checks
+  FROM masked_extract
+) AS checked
+WHERE len(failed_checks) > 0
+"""
+
+
 def strict_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """The id and amount checks on the raw store, before any cleaning."""
     return quality.precheck_report(read_table(spark, data_dir, "staging_txns"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,11 +42,18 @@ def read_messages_stream(spark: SparkSession, path: str, max_files_per_trigger:
 def append_messages(bodies: DataFrame, path: str, value: str = "value") -> None:
     """Append message bodies to a file-backed log, the stand-in for a topic.
 
-    Like an unkeyed topic, the log stores only the body; each message gets a
-    unique offset and the publish time of the write.
+    Like an unkeyed topic, the log stores only the body; each message gets the publish time of the
+    write and an offset above all those already in the log.
     """
+    try:
+        last = bodies.sparkSession.read.schema(MESSAGE_SCHEMA).parquet(path).agg(F.max("log_offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None  # the log starts here
+    start = 0 if last is None else last + 1
     bodies.select(
-        F.monotonically_increasing_id().alias("log_offset"),
+        (F.monotonically_increasing_id() + F.lit(start)).alias("log_offset"),
         F.current_timestamp().alias("publish_ts"),
         F.col(value).cast("string").alias("value"),
     ).write.mode("append").parquet(path)

@@ -43,8 +43,8 @@ class MerchantRiskUpdater:
     """Keeps per-merchant fraud rates over everything stored so far.
 
     Each batch adds the partial sums of its valid new rows to the previous
-    snapshot of partial sums and writes the result as its own snapshot, then
-    republishes the rates. Snapshots have one row per merchant, so the work per
+    snapshot of partial sums and writes the result as its own snapshot. Readers
+    get the rates of the newest committed snapshot, so there is always a whole table. Snapshots have one row per merchant, so the work per
     batch is bounded by the merchant vocabulary, not by the data or the number
     of batches. A replayed batch rebuilds the same snapshot from the same
     predecessor.
@@ -53,12 +53,10 @@ class MerchantRiskUpdater:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.snapshots = BatchFolders(spark, f"{root.rstrip('/')}/snapshots")
-        self.current_path = f"{root.rstrip('/')}/current"
         self._last: int | None = None
 
     def initialise(self, base: DataFrame) -> None:
         self.snapshots.write(merchant_partials(clean_transactions(base)), BASE_BATCH)
-        self._publish(BASE_BATCH)
 
     def _previous(self, batch_id: int) -> int | None:
         """The newest snapshot before ``batch_id``.
@@ -78,10 +76,6 @@ class MerchantRiskUpdater:
         total = increment if previous is None else merge_merchant_partials(self.snapshots.read_one(previous), increment)
         self.snapshots.write(total, batch_id)
         self._last = batch_id
-        self._publish(batch_id)
-
-    def _publish(self, batch_id: int) -> None:
-        rates_from_partials(self.snapshots.read_one(batch_id)).write.mode("overwrite").parquet(self.current_path)
 
     def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.current_path)
+        return rates_from_partials(self.snapshots.read_one(self.snapshots.ids()[-1]))

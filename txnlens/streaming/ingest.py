@@ -5,7 +5,7 @@ Each micro-batch runs, inside ``foreachBatch``:
 1. decode and validate every message (one pass, cached for the batch);
 2. write rejects with their reason to the rejects table;
 3. drop accepted messages whose id is stored or that repeat an earlier
-   message of the batch (lowest ``log_offset`` wins), stamp the commit time
+   message of the batch (lowest partition and offset win), stamp the commit time
    and append them to the store;
 4. record a one-row audit of the batch: read, rejected, accepted, skipped as
    repeats, newly stored;
@@ -29,13 +29,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.operators.events import decode_events, first_arrivals, new_rows_only
+from txnlens.operators.events import decode_events, first_arrivals, log_position, new_rows_only
 from txnlens.schema import BASE_COLUMNS, STAGING_COLUMNS
 from txnlens.streaming.store import BatchFolders, KeyedStore
 
 Clock = Callable[[int], dt.datetime]
 
 
+class UnstorableMessage(ValueError):
+    """Ends a strict ingest: says where the first message that cannot be stored lies, and why."""
+
+
 def utc_now(batch_id: int) -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -46,6 +50,8 @@ class IngestSink:
     ``store`` receives staging rows (``ingested_at`` stamped by ``clock``).
     ``keep_offset`` stores ``log_offset`` as well (for a dedup-only output).
     ``downstream`` callables get ``(new_rows, batch_id)`` after the commit.
+    With ``strict`` the first message that cannot be stored ends the run in an error, once everything
+    before it is committed; a restart stops at the same message and stores nothing new.
     """
 
     def __init__(
@@ -57,6 +63,7 @@ class IngestSink:
         clock: Clock = utc_now,
         stamp: bool = True,
         downstream: list[Callable[[DataFrame, int], None]] | None = None,
+        strict: bool = False,
     ):
         self.spark = spark
         self.store = store
@@ -65,6 +72,7 @@ class IngestSink:
         self.clock = clock
         self.stamp = stamp
         self.downstream = downstream or []
+        self.strict = strict
 
     def _unstored(self, arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
         """First arrivals whose id is not stored.
@@ -76,8 +84,15 @@ class IngestSink:
         return new_rows_only(arrivals, stored.join(arrivals.select("transaction_id"), "transaction_id", "left_semi"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        decoded = decode_events(batch.select("log_offset", "value")).persist()
+        position = log_position(batch)
+        cached = decoded = decode_events(batch.select(*position, "value"), keep=position).persist()
         try:
+            stop = None
+            if self.strict:
+                stop = decoded.where(~F.col("decoded")).orderBy(*position).select(*position, "reason").first()
+            if stop:
+                bound = F.struct(*[F.lit(stop[c]).cast("bigint") for c in position])
+                decoded = decoded.where(F.struct(*[F.col(c).cast("bigint") for c in position]) < bound)
             # Counts ride on the writes as observations instead of extra passes.
             seen_msgs, seen_new = Observation(f"messages_{batch_id}"), Observation(f"stored_{batch_id}")
             observed = decoded.observe(
@@ -86,12 +101,12 @@ class IngestSink:
                 F.count_if(~F.col("decoded")).alias("rejected"),
                 F.count_if(F.col("decoded")).alias("accepted"),
             )
-            rejected = observed.where(~F.col("decoded")).select("log_offset", "reason", "value")
+            rejected = observed.where(~F.col("decoded")).select(*position, "reason", "value")
             if self.rejects is not None:
                 self.rejects.write(rejected, batch_id)
             else:
                 rejected.write.format("noop").mode("overwrite").save()
-            accepted = decoded.where("decoded").select(*BASE_COLUMNS, "log_offset")
+            accepted = decoded.where("decoded").select(*BASE_COLUMNS, *position)
             stored = self.store.keys(excluding_batch=batch_id)
             new_rows = self._unstored(first_arrivals(accepted), stored)
             if self.stamp:
@@ -120,8 +135,11 @@ class IngestSink:
                 committed = self.spark.read.parquet(self.store.batches.path(batch_id))
                 for step in self.downstream:
                     step(committed, batch_id)
+            if stop:
+                at = ", ".join(f"{c} {stop[c]}" for c in position)
+                raise UnstorableMessage(f"message at {at} cannot be stored: {stop['reason']}")
         finally:
-            decoded.unpersist()
+            cached.unpersist()
 
 
 def run_ingest(

@@ -1,8 +1,8 @@
 """Where jobs put the tables, models and stream progress they write.
 
 On a cluster the shared folder is the one named by ``spark.checkpoint.dir``.
-Only when the session names none (a local session, as in tests) does a job
-pick a fresh folder of its own and register it as the checkpoint folder.
+A local session that names none, as in tests, gets a fresh folder of its own, registered as the
+checkpoint folder. On a cluster a missing setting is an error, since executors do not see the driver's folders.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def shared_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="txnlens-")
     spark.sparkContext.setCheckpointDir(local)
     spark.conf.set("spark.checkpoint.dir", local)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from txnlens.functions.classify import amount_bucket as amount_bucket_col
 from txnlens.functions.classify import risk_level as risk_level_col
 from txnlens.functions.masking import mask_account_number, mask_user_name
-from txnlens.operators import aggregates, cleaning, enrichment, rolling
+from txnlens.operators import aggregates, behaviour, cleaning, enrichment, rolling
 from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
 
@@ -50,6 +50,20 @@ WINDOW w AS (PARTITION BY account_number ORDER BY timestamp
              RANGE BETWEEN INTERVAL '604799999999 microseconds' PRECEDING AND CURRENT ROW)
 """
 
+BEHAVIOUR_FEATURES_SQL = f"""
+SELECT transaction_id,
+       CASE WHEN placed THEN CAST(count(*) OVER earlier AS BIGINT) END AS prior_txns,
+       CASE WHEN placed THEN CAST(sum(amount) OVER earlier AS DOUBLE) / count(*) OVER earlier END AS prior_avg_amount,
+       CASE WHEN placed THEN (epoch_us(timestamp) - epoch_us(max(timestamp) OVER earlier)) / 1000000 END AS seconds_since_previous,
+       CASE WHEN placed AND merchant IS NOT NULL
+            THEN min(timestamp) OVER (PARTITION BY account_number, merchant) = timestamp END AS new_merchant,
+       CASE WHEN placed AND location IS NOT NULL
+            THEN min(timestamp) OVER (PARTITION BY account_number, location) = timestamp END AS new_location
+FROM (SELECT *, account_number IS NOT NULL AND timestamp IS NOT NULL AS placed FROM {sqltext.cleaned("staging_txns")} AS c) AS p
+WINDOW earlier AS (PARTITION BY account_number ORDER BY timestamp
+                   RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL '1 microsecond' PRECEDING)
+"""
+
 FILTER_POSITIVE_AMOUNT_SQL = "SELECT * FROM staging_txns WHERE amount > 0"
 
 FILTER_ID_PRESENT_SQL = "SELECT * FROM txn_history WHERE transaction_id IS NOT NULL"
@@ -134,6 +148,11 @@ def rolling_7d_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return rolling.rolling_volume(cleaning.clean_transactions(staged(spark, data_dir)))
 
 
+def behaviour_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each cleaned transaction's account had done before it."""
+    return behaviour.behaviour_features(cleaning.clean_transactions(staged(spark, data_dir)))
+
+
 def filter_positive_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.filter_positive_amount(staged(spark, data_dir))
 

@@ -205,3 +205,29 @@ def holdout_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_job_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole training job over the history; the hold-out report per class and on average."""
     return train_on_history(spark, data_dir).report.where(F.col("row") != "accuracy")
+
+
+def retrain_and_promote(spark: SparkSession, labelled: DataFrame, serving_path: str, **tree_overrides) -> DataFrame:
+    """Train a candidate on ``labelled`` and let it replace the model at ``serving_path`` if it is better.
+
+    Both models are judged by the area under the ROC curve over the rows that the candidate did not learn from. On a
+    tie, or where that area is undefined, the saved model stays as it is. One row per model: ``model``, ``test_rows``, ``positives``, ``auc``, ``serving``.
+    """
+    current = PipelineModel.load(serving_path)
+    candidate = training_job(spark, labelled, f"{run_dir(spark, 'candidate')}/fraud_model", **tree_overrides)
+    test = ml.train_test_split(ml.labelled_rows(labelled)).where("split = 'test'")
+    before = ml.holdout_summary(spark, ml.score_transactions(current, test)).first()
+    after = ml.holdout_summary(spark, candidate.scored_test).first()
+    promoted = after["auc"] > before["auc"]
+    if promoted:
+        candidate.model.write().overwrite().save(serving_path)
+    log.info("candidate auc %s, current auc %s, promoted: %s", after["auc"], before["auc"], promoted)
+    rows = [("current", *before, not promoted), ("candidate", *after, promoted)]
+    return spark.createDataFrame(rows, "model string, test_rows bigint, positives bigint, auc double, serving boolean")
+
+
+def store_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Does a model trained on the labelled store beat the one trained on the history? The better one serves."""
+    serving_path = f"{run_dir(spark, 'serving')}/fraud_model"
+    fitted_on_history(spark, data_dir).model.save(serving_path)
+    return retrain_and_promote(spark, staged(spark, data_dir), serving_path)

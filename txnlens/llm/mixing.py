@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.columns import row_key
+from txnlens.llm.storage import stored
 from txnlens.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
@@ -91,13 +92,16 @@ def mix_sources(docs: DataFrame, budget: float | None = None, weights: Mapping[s
     leaves = counted.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
     plan = source_budgets(leaves, budget, weights, max_epochs)
     full = F.when(F.col("tokens") > 0, F.least(F.lit(max_epochs), F.floor(F.col("share") / F.col("tokens") + 1e-9))).otherwise(1).cast("int")
-    plan = plan.select(*LEVELS, full.alias("full"), F.greatest(F.lit(0.0), F.col("share") - full * F.col("tokens")).alias("rest")).checkpoint()
+    plan = plan.select(*LEVELS, full.alias("full"), F.greatest(F.lit(0.0), F.col("share") - full * F.col("tokens")).alias("rest"))
+    # One row per source. Written first, so that Spark knows how small it is and need not gather a source's documents in one task.
+    plan = stored(plan, "source-plan")
 
     order = F.xxhash64(F.lit(seed), F.col("full") + 1, "row")
     dealt = counted.join(plan, list(LEVELS)).withColumn("order", order).withColumn("step", F.floor((F.col("order") / 2.0**64 + 0.5) * steps).cast("int"))
     sums = dealt.groupBy(*LEVELS, "rest", "step").agg(F.sum("n_tokens").alias("tokens"))
     so_far = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("step"))
     ends = sums.withColumn("so_far", so_far).where("so_far > rest").groupBy(*LEVELS).agg(F.min(F.struct("step", (F.col("so_far") - F.col("tokens")).alias("before"))).alias("end"))
+    ends = stored(ends, "source-ends")
     placed = dealt.join(ends, list(LEVELS), "left")
     whole = placed.where("n_tokens = 0 OR rest <= 0 OR end IS NULL OR step <> end.step")
     whole = whole.withColumn("extra", (F.col("n_tokens") > 0) & (F.col("rest") > 0) & (F.col("end").isNull() | (F.col("step") < F.col("end.step"))))

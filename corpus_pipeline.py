@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txnlens.llm import decontamination, language, line_dedup, mixing, near_dedup
-from txnlens.llm.columns import row_key
+from txnlens.llm.columns import ASCII_SPACE, row_key
 from txnlens.llm.folds import held_out
 from txnlens.llm.storage import stored
 from txnlens.sources.tables import read_table
@@ -24,8 +24,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Take lines that ten or more documents share out of all texts. Every document stays, and ``n_chars`` follows its text."""
-    return line_dedup.drop_repeated_lines(docs).withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
+    """Keep lines that ten or more documents share only where they first occur, by id. ``n_chars`` follows the text.
+
+    So the first of many copies keeps its text. Documents of which nothing but white space is left go: all their lines stand elsewhere.
+    """
+    left = line_dedup.drop_repeated_lines(docs, keep_first=True).where((F.col("n_dropped") == 0) | (F.btrim("text", F.lit(ASCII_SPACE)) != ""))
+    return left.withColumn("n_chars", F.char_length("text").cast("long")).select(docs.columns)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

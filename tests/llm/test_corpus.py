@@ -129,3 +129,10 @@ def test_pipeline_stages(spark, rows, docs):
     assert corpus_pipeline.mix_to_weights(spark, one_each, "").columns == [*columns, "epochs", "part"]
     for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_repeated_lines, corpus_pipeline.keep_one_of_each_group):
         assert stage(spark, docs.limit(0), "").count() == 0
+
+
+def test_one_of_many_copies_keeps_its_text(spark, docs):
+    text = "\n".join(" ".join(WORDS[a : a + 9]) for a in (0, 9, 18))
+    copies = spark.createDataFrame([(i, text, "en", "s", len(text)) for i in range(15)], docs.schema)
+    left = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.drop_repeated_lines(spark, copies, ""), "")
+    assert [(r.doc_id, r.text, r.n_chars) for r in left.collect()] == [(0, text, len(text))]

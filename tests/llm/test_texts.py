@@ -73,6 +73,25 @@ def test_license_templates():
     assert labels(b"under the terms license end") == labels(b"under the license a b c end") == set()
 
 
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.", "gpl-3.0"),
+        ("you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation; either version 2 of the License, or", "gpl-2.0"),
+        ("you can redistribute it and/or modify it under the terms of the GNU General Public License version 2 as published by the Free Software Foundation.", "gpl-2.0"),
+        ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License.", "cc-by-sa"),
+        ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "cc-by-nd"),
+        ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "cc-by-nc"),
+        ("distributed under the terms of the Creative Commons Attribution 4.0 International License", "cc-by"),
+    ],
+)
+def test_published_notices(notice, label):
+    automaton, begins = licenses.compile_templates(licenses.NOTICES)
+    text = notice.lower().encode()
+    assert {x for m in begins.finditer(text) for x in automaton.accepted(text, m.start())} == {label}
+
+
 def test_language_is_learnt_and_odd_texts_are_undetermined(spark):
     words = {"aa": ["that", "with", "thing"], "bb": ["että", "kään", "jöki"]}
     choose = random.Random(3)

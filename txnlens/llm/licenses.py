@@ -21,6 +21,18 @@ from txnlens.sources.tables import read_table
 #: Phrases that name a license family, and its label.
 FAMILY_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
+#: Labels of the Creative Commons licenses, and their names as spelled out in notices.
+CREATIVE_COMMONS = (
+    ("cc-by", "attribution"),
+    ("cc-by-sa", "attribution sharealike"),
+    ("cc-by-sa", "attribution share alike"),
+    ("cc-by-nd", "attribution noderivatives"),
+    ("cc-by-nd", "attribution noderivs"),
+    ("cc-by-nd", "attribution no derivative works"),
+    ("cc-by-nc", "attribution noncommercial [sharealike] [share alike] [noderivatives] [noderivs] [no derivative works]"),
+)
+GPL_HEADER = "redistribute [it] and or modify [it] under the terms [and conditions] of the [gnu] general public license [as published by the free software foundation] [either]"
+
 #: Label and wording of full notices. Each begins with a mandatory word.
 NOTICES = (
     ("mit-notice", "released under the [terms of the] mit license"),
@@ -28,9 +40,12 @@ NOTICES = (
     ("apache-2.0", "licensed under the [terms of the] apache license [version] 2 0"),
     ("gpl-3.0", "licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version 3 [of the license]"),
     ("gpl-2.0", "licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version 2 [of the license]"),
+    ("gpl-3.0", f"{GPL_HEADER} version 3"),
+    ("gpl-2.0", f"{GPL_HEADER} version 2"),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted [provided that the following conditions are met]"),
     ("cc-by", "licensed under [a] [the] [creative commons] [cc] [attribution] by 4 0"),
     ("cc-by-nc", "licensed under [a] [the] [creative commons] [cc] by nc [sa] [nd] 4 0"),
+    *((label, f"under [the terms of] [a] [the] creative commons {name} {version}") for label, name in CREATIVE_COMMONS for version in ("4 0", "3 0", "2 5", "2 0", "1 0")),
     ("rights-reserved", "copyright {6} all rights reserved"),
 )
 

@@ -136,3 +136,13 @@ def test_one_of_many_copies_keeps_its_text(spark, docs):
     copies = spark.createDataFrame([(i, text, "en", "s", len(text)) for i in range(15)], docs.schema)
     left = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.drop_repeated_lines(spark, copies, ""), "")
     assert [(r.doc_id, r.text, r.n_chars) for r in left.collect()] == [(0, text, len(text))]
+
+
+def test_edits_in_one_long_sentence_leave_likeness(spark):
+    choose = random.Random(6)
+    words = choose.choices(["river", "runs", "north", "the", "old", "stone", "wall", "turns"], k=300)
+    texts = [" ".join(words), " ".join(words[:200]), " ".join(["new", "start", *words]), "same " * 300, "same " * 200]
+    frame = spark.createDataFrame([tuple(texts)], [f"t{i}" for i in range(5)])
+    marks = [fingerprints.fingerprint(frame[f"t{i}"]) for i in range(5)]
+    near = frame.select(*(fingerprints.likeness(marks[a], marks[b]).alias(f"n{a}{b}") for a, b in ((0, 1), (0, 2), (3, 4), (0, 3)))).first()
+    assert near.n01 > 0.6 and near.n02 > 0.6 and near.n34 > 0.5 and near.n03 == 0

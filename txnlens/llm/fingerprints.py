@@ -1,7 +1,7 @@
 """Merkle fingerprints of texts.
 
 A text is a tree: sections (parted by empty lines) of paragraphs (lines) of
-sentences. Every node's hash is made from its children's, so equal roots mean equal
+sentences, long ones in pieces. Every node's hash is made from its children's, so equal roots mean equal
 texts, and where two trees differ, equal branches need no further look. A fingerprint
 is written as the root's hash and a short hash for every sentence, with ``,`` between
 sentences, ``;`` between paragraphs and ``/`` between sections.
@@ -16,6 +16,9 @@ from txnlens.llm.columns import row_key
 from txnlens.sources.tables import read_table
 
 SENTENCE_END = r"(?<=[.!?])(?= )"
+#: Pieces of a sentence. One ends after 80 characters or more, at the first word whose last character is among the
+#: first four of the next word, so that pieces meet again behind a change; without such a word, after 240 characters.
+PIECE = r"(?s).{79,238}?(\S)(?= \S{0,3}\1)|.{240}|.+|^$"
 SHORT = 8  # hex digits of a sentence's hash that the fingerprint shows
 
 
@@ -26,7 +29,8 @@ def fingerprint(text: Column) -> Column:
     level = lambda parts, sign: F.struct(nodes(parts).alias("node"), shown(parts, sign).alias("leaves"))
     bound = lambda value, body: F.transform(F.array(value), body)[0]  # evaluates value once
     sentence = lambda s: bound(F.md5(s), lambda h: F.struct(h.alias("node"), F.left(h, F.lit(SHORT)).alias("leaves")))
-    paragraph = lambda p: bound(F.transform(F.split(p, SENTENCE_END), sentence), lambda parts: level(parts, ","))
+    pieces = lambda p: F.flatten(F.transform(F.split(p, SENTENCE_END), lambda s: F.regexp_extract_all(s, F.lit(PIECE), F.lit(0))))
+    paragraph = lambda p: bound(F.transform(pieces(p), sentence), lambda parts: level(parts, ","))
     section = lambda s: bound(F.transform(F.split(s, "\n", -1), paragraph), lambda parts: level(parts, ";"))
     sections = F.transform(F.split(F.coalesce(text, F.lit("")), "\n\n", -1), section)
     return bound(sections, lambda parts: F.concat_ws("/", nodes(parts), shown(parts, "/")))

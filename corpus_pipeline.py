@@ -33,9 +33,15 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of each group of near copies keep the document with the smallest id. Rows without an id all stay."""
-    copies = near_dedup.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Of each group of near copies keep the document with the smallest id, and of rows equal in id and text keep one.
+
+    Different texts under one id are judged each on its own. Rows without an id all stay.
+    """
+    named = docs.where("doc_id IS NOT NULL").withColumn("row", row_key())
+    groups = near_dedup.near_duplicate_groups(named.select(F.col("row").alias("doc_id"), "text"))
+    copies = groups.where("doc_id <> component_id").select(F.col("doc_id").alias("row")).distinct()
+    kept = named.join(copies, "row", "left_anti").dropDuplicates(["row"])
+    return kept.select(docs.columns).unionByName(docs.where("doc_id IS NULL"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

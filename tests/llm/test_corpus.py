@@ -138,6 +138,14 @@ def test_one_of_many_copies_keeps_its_text(spark, docs):
     assert [(r.doc_id, r.text, r.n_chars) for r in left.collect()] == [(0, text, len(text))]
 
 
+def test_copies_are_removed_by_row(spark, docs):
+    text, other = " ".join(WORDS[:40]), " ".join(WORDS[50:90])
+    rows = [(1, text), (2, text + " more"), (2, other), (3, WORDS[7]), (3, WORDS[7]), (None, text), (None, text)]
+    repeated = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows], docs.schema)
+    left = [(r.doc_id, r.text) for r in corpus_pipeline.keep_one_of_each_group(spark, repeated, "").collect()]
+    assert sorted(left, key=str) == sorted([(1, text), (2, other), (3, WORDS[7]), (None, text), (None, text)], key=str)
+
+
 def test_edits_in_one_long_sentence_leave_likeness(spark):
     choose = random.Random(6)
     words = choose.choices(["river", "runs", "north", "the", "old", "stone", "wall", "turns"], k=300)

@@ -19,6 +19,8 @@ from txnlens.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose language cannot be told: null texts and texts without a letter."""
     model = language.fit_language_model(docs.where(~held_out()))
+    if not model.languages:
+        return language.with_letters(docs)
     found = language.identify_language(docs, model, keep=docs.columns)
     return found.where(F.col("lang_pred") != language.UNDETERMINED).select(docs.columns)
 

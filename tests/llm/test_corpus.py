@@ -146,6 +146,12 @@ def test_copies_are_removed_by_row(spark, docs):
     assert sorted(left, key=str) == sorted([(1, text), (2, other), (3, WORDS[7]), (None, text), (None, text)], key=str)
 
 
+def test_documents_stay_where_no_language_is_known(spark, docs):
+    unlabelled = spark.createDataFrame([(1, "some words", None, "s", 10), (2, "12 !", None, "s", 4), (3, None, None, "s", 0), (4, "é", None, "s", 1)], docs.schema)
+    left = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert left.columns == docs.columns and sorted(r.doc_id for r in left.collect()) == [1, 4]
+
+
 def test_edits_in_one_long_sentence_leave_likeness(spark):
     choose = random.Random(6)
     words = choose.choices(["river", "runs", "north", "the", "old", "stone", "wall", "turns"], k=300)

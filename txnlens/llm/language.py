@@ -167,6 +167,12 @@ def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str]
     return map_texts(docs, lambda: model.predict, {"lang_pred": "string", "score": "double"}, keep)
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, so that a language can be told at all."""
+    found = map_texts(docs, lambda: lambda text: (bool(text and LETTER.search(text)),), {"has_letter": "boolean"}, keep=docs.columns)
+    return found.where("has_letter").select(docs.columns)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """In which language is each document written? Learnt from the languages given for four fifths of them."""
     docs = read_table(spark, data_dir, "documents")

@@ -105,6 +105,13 @@ def test_language_is_learnt_and_odd_texts_are_undetermined(spark):
     assert {r.lang_pred for r in language.identify_language(docs, unlearnt).collect()} == {"und"}
 
 
+def test_rare_languages_are_in_the_sample(spark):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "if(id % 10000 = 7, 'että kään jöki', 'that with thing') AS text", "if(id % 10000 = 7, 'bb', 'aa') AS lang")
+    model = language.fit_language_model(docs, sample_rows=100)
+    assert model.languages == ["aa", "bb"] and model.predict("että kään jöki")[0] == "bb"
+    assert folds.about_of_each(docs, 100, "lang").count() < 200
+
+
 def test_quality_is_learnt(spark):
     choose = random.Random(4)
     text = lambda good: " ".join(choose.choice(["the", "river", "runs", "north"]) + ("" if good else "$$$") for _ in range(30))

@@ -22,3 +22,21 @@ def about(rows: DataFrame, n: int, doc_id: str = "doc_id") -> DataFrame:
         return rows
     steps = 1 << 30
     return rows.where(F.pmod(F.xxhash64(F.col(doc_id), F.lit("sample")), F.lit(steps)) < int(steps * n / total))
+
+
+def about_of_each(rows: DataFrame, n: int, group: str, least: int = 50, doc_id: str = "doc_id") -> DataFrame:
+    """Like ``about``, but no value of the string column ``group`` is missed.
+
+    Of a value that would be rare in an even choice, about ``least`` rows are taken, or fewer where there are so
+    many values that this would more than double the sample; at least one row always.
+    """
+    steps = 1 << 30
+    place = F.pmod(F.xxhash64(F.col(doc_id), F.lit("sample")), F.lit(steps))
+    found = rows.groupBy(group).agg(F.count("*").alias("rows"), F.min(place).alias("first")).collect()  # one row for each value
+    total = sum(r["rows"] for r in found)
+    if total <= n:
+        return rows
+    even, least = int(steps * n / total), min(least, n // len(found))
+    limits = {r[group]: max(min(steps, int(steps * least / r["rows"])), r["first"] + 1) for r in found}
+    rare = [F.lit(x) for value, limit in limits.items() if limit > even for x in (value, limit)]
+    return rows.where(place < (F.coalesce(F.create_map(*rare)[F.col(group)], F.lit(even)) if rare else F.lit(even)))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txnlens.llm.folds import about, held_out
+from txnlens.llm.folds import about_of_each, held_out
 from txnlens.llm.textmap import map_texts
 from txnlens.sources.tables import read_table
 
@@ -125,8 +125,9 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
     """Learn from ``doc_id``, ``text`` and ``lang``.
 
     Document frequencies come from all rows. The regression is fitted on about
-    ``sample_rows`` of them, chosen by id; every fifth sets the temperature only. Rows with a null
-    language or without a letter teach nothing; without any other row, the model knows no language.
+    ``sample_rows`` of them, chosen by id, with more of languages that would be rare among them; every fifth sets the
+    temperature only, but never the first of its language. Rows with a null language or without a letter
+    teach nothing; without any other row, the model knows no language.
     """
     labelled = labelled.select("doc_id", "text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
     rows, df = document_frequencies(labelled)
@@ -141,7 +142,7 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
             )
 
     id_type = labelled.schema["doc_id"].dataType.simpleString()
-    sample = about(labelled, sample_rows).mapInArrow(features, f"doc_id {id_type}, lang string, grams binary, counts binary")
+    sample = about_of_each(labelled, sample_rows, "lang").mapInArrow(features, f"doc_id {id_type}, lang string, grams binary, counts binary")
     taught = sorted(((r["doc_id"], r["lang"], bytes(r["grams"]), bytes(r["counts"])) for r in sample.collect() if r["grams"]))
     languages = sorted({lang for _, lang, _, _ in taught})
     model = LanguageModel(languages, idf, np.zeros((N_GRAMS, len(languages))), 1.0)
@@ -151,8 +152,10 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
     for _, lang, grams, counts in taught:
         at = np.frombuffer(grams, np.int32)
         examples.append((at, model.vector(at, np.frombuffer(counts, np.int32)).astype(np.float32), languages.index(lang)))
-    aside = examples[::5] if len(examples) >= 50 else []
-    learnt = [x for i, x in enumerate(examples) if i % 5] if aside else examples
+    firsts = {label: i for i, (_, _, label) in reversed(list(enumerate(examples)))}
+    apart = [len(examples) >= 50 and i % 5 == 0 and firsts[x[2]] != i for i, x in enumerate(examples)]
+    aside = [x for x, out in zip(examples, apart) if out]
+    learnt = [x for x, out in zip(examples, apart) if not out]
     weights = follow_the_leader(learnt, len(languages), alpha, l1, l2, epochs, seed)
     scores = np.array([values @ weights[at] for at, values, _ in aside])
     temperature = best_temperature(scores, np.array([label for _, _, label in aside], int))

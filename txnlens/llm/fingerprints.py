@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.columns import row_key
+from txnlens.llm.storage import checkpointed
 from txnlens.sources.tables import read_table
 
 SENTENCE_END = r"(?<=[.!?])(?= )"
@@ -72,7 +73,7 @@ def following(docs: DataFrame) -> DataFrame:
     """
     ids = docs.select(row_key().alias("row"), F.coalesce(F.char_length("text"), F.lit(0)).alias("n_chars")).distinct()
     # Written once, so that a row's range cannot change between the two uses.
-    ranges = ids.repartitionByRange(F.desc("row")).withColumn("range", F.spark_partition_id()).checkpoint()
+    ranges = checkpointed(ids.repartitionByRange(F.desc("row")).withColumn("range", F.spark_partition_id()))
     firsts = ranges.groupBy("range").agg(F.max("row").alias("first"))
     order = Window.orderBy("range")
     after = firsts.select("range", F.coalesce(F.lead("first").over(order), F.first("first").over(order)).alias("after"))

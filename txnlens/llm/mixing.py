@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.columns import row_key
-from txnlens.llm.storage import stored
+from txnlens.llm.storage import checkpointed, stored
 from txnlens.sources.tables import read_table
 
 LEVELS = ("domain", "lang", "source")
@@ -88,7 +88,7 @@ def mix_sources(docs: DataFrame, budget: float | None = None, weights: Mapping[s
     """
     levels = [F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN)).alias(c) for c in LEVELS]
     # Narrow rows, written once: texts are read and counted a single time.
-    counted = docs.select("doc_id", row_key().alias("row"), *levels, word_count(F.col("text")).alias("n_tokens")).checkpoint()
+    counted = checkpointed(docs.select("doc_id", row_key().alias("row"), *levels, word_count(F.col("text")).alias("n_tokens")))
     leaves = counted.groupBy(*LEVELS).agg(F.sum("n_tokens").alias("tokens"))
     plan = source_budgets(leaves, budget, weights, max_epochs)
     full = F.when(F.col("tokens") > 0, F.least(F.lit(max_epochs), F.floor(F.col("share") / F.col("tokens") + 1e-9))).otherwise(1).cast("int")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from txnlens.workspace import run_dir
+from txnlens.workspace import run_dir, shared_dir
 
 
 def stored(table: DataFrame, name: str) -> DataFrame:
@@ -16,3 +16,9 @@ def stored(table: DataFrame, name: str) -> DataFrame:
     path = run_dir(table.sparkSession, name)
     table.write.parquet(path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
+def checkpointed(table: DataFrame) -> DataFrame:
+    """``table``, computed once into the session's shared checkpoint folder; a session without one gets it first."""
+    shared_dir(table.sparkSession)
+    return table.checkpoint()

@@ -4,17 +4,16 @@ from __future__ import annotations
 
 import datetime as dt
 import decimal
+from pathlib import Path
 
 import duckdb
 
-TABLES = ["staging_txns", "txn_messages", "txn_history", "masked_extract"]
-
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    for table in Path(data_dir).glob("*.parquet"):
+        con.execute(f"CREATE VIEW {table.stem} AS SELECT * FROM read_parquet('{table}')")
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
     return names, cur.fetchall()

@@ -27,8 +27,7 @@ def shared_dir(spark: SparkSession) -> str:
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="txnlens-")
-    spark.sparkContext.setCheckpointDir(local)
-    spark.conf.set("spark.checkpoint.dir", local)
+    spark.sparkContext.setCheckpointDir(local)  # the session's own setting cannot change while it runs
     return local
 
 

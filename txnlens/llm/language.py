@@ -141,25 +141,30 @@ def fit_language_model(labelled: DataFrame, sample_rows: int = 6000, alpha: floa
                 names=["doc_id", "lang", "grams", "counts"],
             )
 
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns))]
+        taught = sorted((row for row in rows if row[2]), key=lambda row: row[:3])
+        languages = sorted({lang for _, lang, _, _ in taught})
+        model, examples = LanguageModel(languages, idf, np.zeros((N_GRAMS, len(languages))), 1.0), []
+        for _, lang, grams, counts in taught:
+            at = np.frombuffer(grams, np.int32)
+            examples.append((at, model.vector(at, np.frombuffer(counts, np.int32)).astype(np.float32), languages.index(lang)))
+        firsts = {label: i for i, (_, _, label) in reversed(list(enumerate(examples)))}
+        apart = [len(examples) >= 50 and i % 5 == 0 and firsts[x[2]] != i for i, x in enumerate(examples)]
+        aside = [x for x, out in zip(examples, apart) if out]
+        learnt = [x for x, out in zip(examples, apart) if not out]
+        weights = follow_the_leader(learnt, len(languages), alpha, l1, l2, epochs, seed)
+        scores = np.array([values @ weights[at] for at, values, _ in aside])
+        temperature = best_temperature(scores, np.array([label for _, _, label in aside], int))
+        yield pa.RecordBatch.from_arrays([pa.array([languages], pa.list_(pa.string())), pa.array([weights.tobytes()]), pa.array([temperature])], names=["languages", "weights", "temperature"])
+
     id_type = labelled.schema["doc_id"].dataType.simpleString()
     sample = about_of_each(labelled, sample_rows, "lang").mapInArrow(features, f"doc_id {id_type}, lang string, grams binary, counts binary")
-    taught = sorted(((r["doc_id"], r["lang"], bytes(r["grams"]), bytes(r["counts"])) for r in sample.collect() if r["grams"]))
-    languages = sorted({lang for _, lang, _, _ in taught})
-    model = LanguageModel(languages, idf, np.zeros((N_GRAMS, len(languages))), 1.0)
-    if not languages:
-        return model
-    examples = []
-    for _, lang, grams, counts in taught:
-        at = np.frombuffer(grams, np.int32)
-        examples.append((at, model.vector(at, np.frombuffer(counts, np.int32)).astype(np.float32), languages.index(lang)))
-    firsts = {label: i for i, (_, _, label) in reversed(list(enumerate(examples)))}
-    apart = [len(examples) >= 50 and i % 5 == 0 and firsts[x[2]] != i for i, x in enumerate(examples)]
-    aside = [x for x, out in zip(examples, apart) if out]
-    learnt = [x for x, out in zip(examples, apart) if not out]
-    weights = follow_the_leader(learnt, len(languages), alpha, l1, l2, epochs, seed)
-    scores = np.array([values @ weights[at] for at, values, _ in aside])
-    temperature = best_temperature(scores, np.array([label for _, _, label in aside], int))
-    return LanguageModel(languages, idf, weights, temperature)
+    # The sample has a bounded size, so one task can learn from it; the session only gets the weights.
+    found = sample.repartition(1).mapInArrow(fit, "languages array<string>, weights binary, temperature double").first()
+    if found is None:
+        return LanguageModel([], idf, np.zeros((N_GRAMS, 0)), 1.0)
+    return LanguageModel(list(found["languages"]), idf, np.frombuffer(found["weights"]).reshape(N_GRAMS, -1), found["temperature"])
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, keep: Sequence[str] = ("doc_id",)) -> DataFrame:

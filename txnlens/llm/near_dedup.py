@@ -180,6 +180,8 @@ def joined_groups(groups: DataFrame, links: DataFrame) -> DataFrame:
     edges = links.join(named("hub"), "hub").join(named("node"), "node").where("hub_group <> node_group")
     edges = edges.select(F.greatest("hub_group", "node_group").alias("a"), F.least("hub_group", "node_group").alias("b")).distinct()
     edges = stored(edges, "group-links")
+    if edges.isEmpty():
+        return groups
     both = stored(edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b"))), "group-neighbours")
     names = both.select(F.col("a").alias("group")).distinct().withColumn("name", F.col("group"))
     while True:
@@ -225,12 +227,15 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     texts = stored(docs.select("doc_id", "text").join(sets.select("doc_id", "node").join(groups, "node", "left_semi"), "doc_id").select("node", "text"), "texts-to-compare")
 
     for salt in range(HUB_ROUNDS):
-        entries = stored(open_entries(entries, groups), "open-buckets")
-        pairs = stored(hub_pairs(entries, salt, percent), "pairs")
+        opened = stored(open_entries(entries, groups), "open-buckets")
+        entries = opened.drop("group")
+        if opened.isEmpty():  # all that share a bucket are in one group
+            break
+        pairs = stored(hub_pairs(opened, salt, percent), "pairs")
         groups = stored(joined_groups(groups, linked(pairs, texts, percent)), "groups")
-        entries = entries.drop("group")
-    rest = linked_in_buckets(stored(distinct_buckets(open_entries(entries, groups)), "open-buckets"), texts, percent)
-    groups = stored(joined_groups(groups, rest), "groups")
+    unsettled = stored(distinct_buckets(open_entries(entries, groups)), "open-buckets")
+    if not unsettled.isEmpty():
+        groups = stored(joined_groups(groups, linked_in_buckets(unsettled, texts, percent)), "groups")
 
     placed = sets.select("node", "doc_id").join(groups, "node", "left").withColumn("group", F.coalesce("group", "node"))
     names = placed.groupBy("group").agg(F.min("doc_id").alias("component_id"))

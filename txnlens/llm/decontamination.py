@@ -16,8 +16,8 @@ from txnlens.llm.columns import ascii_lower, row_key
 from txnlens.llm.storage import stored
 from txnlens.sources.tables import read_table
 
-#: A word: digits, letters a-z and all characters beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: A word: digits, letters a-z and all characters beyond ASCII. Java matches such a list of ranges much faster than its complement.
+WORD = r"[0-9a-z\x80-\x{10FFFF}]+"
 
 
 def words(text: Column) -> Column:

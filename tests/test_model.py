@@ -32,7 +32,10 @@ def test_report_has_five_rows_and_recall_beats_the_fraud_share(trained):
 def test_model_uses_amount_only_and_keeps_categories(trained):
     run, history = trained
     assert run.features == ["amount"]
-    assert run.categories == ml.category_list(history)
+    loaded = PipelineModel.load(run.model_path)
+    assert len(ml.model_categories(loaded)) > 3 and ml.model_categories(loaded) == ml.category_list(history)
+    encoded = loaded.transform(history.limit(5))
+    assert [c for c in encoded.columns if c.startswith("transaction_type_")] == [ml.indicator_name(c) for c in run.categories[1:]]
 
 
 def test_holdout_auc_above_chance(spark, trained):
@@ -80,3 +83,24 @@ def test_stored_rows_score_above_chance(spark, trained, sf001):
         F.countDistinct("fraud_score").alias("scores")
     )
     assert same.where(F.col("scores") > 1).count() == 0
+
+
+def test_repeated_history_fits_no_more_rows(spark, trained):
+    run, history = trained
+    encoding = PipelineModel(run.model.stages[:-2])
+    fitted = lambda rows: ml.collapsed_rows(encoding.transform(ml.labelled_rows(rows)), run.features)
+    once, tenfold = fitted(history), fitted(history.crossJoin(spark.range(10)))
+    assert once.count() == tenfold.count() <= 2 * history.select("amount").distinct().count()
+    total = lambda rows: rows.agg(F.sum(ml.WEIGHT)).first()[0]
+    assert total(tenfold) == pytest.approx(10 * total(once))
+
+
+def test_probabilities_match_the_share_of_frauds(spark, trained, sf001):
+    run, _ = trained
+    rows = ml.labelled_rows(read_table(spark, sf001, "staging_txns"))
+    half = ml.split_label(test_share=0.5)
+    model = ml.calibrated(run.model, rows.where(half == "train"))
+    unseen = model.transform(rows.where(half == "test"))
+    share, mean, low, high = unseen.agg(F.avg("is_fraud"), F.avg("fraud_probability"), F.min("fraud_probability"), F.max("fraud_probability")).first()
+    assert abs(share - mean) < 0.02 and 0 <= low < share < high <= 1
+    assert ml.area_under_roc(unseen, "fraud_probability") > 0.6

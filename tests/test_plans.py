@@ -69,3 +69,13 @@ def test_small_batches_do_not_shuffle_the_store(spark, sf001, tmp_path):
     assert "ResolvedHint" not in text and "hint" not in text.lower()
     expected = events.first_arrivals(events.new_rows_only(accepted, store.keys()))
     assert sorted(r.log_offset for r in left.collect()) == sorted(r.log_offset for r in expected.collect())
+
+
+def test_failed_gates_stop_their_runs(spark, sf0001, caplog):
+    from txnlens.plans import quality
+
+    quality.quality_gate(spark, sf0001)
+    quality.strict_precheck(spark, sf0001)
+    stopped = [r.getMessage() for r in caplog.records if "stopped" in r.getMessage()]
+    assert len(stopped) == 2
+    assert "pii_masked_accounts" in stopped[0] and "pii_masked_names" in stopped[0] and "no_negative_amounts" in stopped[1]

@@ -14,8 +14,9 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -195,7 +196,14 @@ def training_pipeline(
         seed=seed,
         **settings,
     )
-    return Pipeline(stages=[SQLTransformer(statement=one_hot_statement(categories)), prepare, assembler, gbt])
+    # The index column is never used; its stage keeps the whole category list, the dropped one included.
+    vocabulary = [StringIndexerModel.from_labels(categories, TYPE_COLUMN, "_type_index", handleInvalid="keep")] if categories else []
+    return Pipeline(stages=[*vocabulary, SQLTransformer(statement=one_hot_statement(categories)), prepare, assembler, gbt])
+
+
+def collapsed_rows(prepared: DataFrame, features: list[str]) -> DataFrame:
+    """Rows equal in all features and the label as one, with the sum of their weights: the trees that they lead to are the same."""
+    return prepared.groupBy(*map(_input_name, features), "_label").agg(F.sum(WEIGHT).alias(WEIGHT))
 
 
 def fit_fraud_model(
@@ -207,15 +215,20 @@ def fit_fraud_model(
     """Fit the classifier on labelled training rows."""
     encoded_schema = one_hot(train.limit(0), categories).schema
     features = feature_columns(encoded_schema, include_indicators=include_indicators)
-    # Boosting passes over the rows many times; keep only the columns it needs, once.
-    needed = sorted({"amount", LABEL, TYPE_COLUMN, *[f for f in features if f in train.columns]})
-    rows = labelled_rows(train).select(*needed).persist(StorageLevel.MEMORY_AND_DISK)
+    *encoding, assembler, trees = training_pipeline(categories, features, **tree_overrides).getStages()
+    # Boosting passes over the rows many times. There are no more of them than different values, however long the history is.
+    rows = collapsed_rows(PipelineModel(encoding).transform(labelled_rows(train)), features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        return training_pipeline(categories, features, **tree_overrides).fit(rows)
+        return PipelineModel([*encoding, assembler, trees.fit(assembler.transform(rows))])
     finally:
         rows.unpersist()
 
 
+def model_categories(model: PipelineModel) -> list[str]:
+    """The transaction types that the model was trained on, in order; the first has no indicator."""
+    return next((list(s.labels) for s in model.stages if isinstance(s, StringIndexerModel)), [])
+
+
 def model_features(model: PipelineModel) -> list[str]:
     """Ordered feature names the model was trained on."""
     assembler = next(s for s in model.stages if isinstance(s, VectorAssembler))
@@ -241,6 +254,19 @@ def score_transactions(model: PipelineModel, df: DataFrame, keep: list[str] | No
     )
 
 
+def calibrated(model: PipelineModel, labelled: DataFrame) -> PipelineModel:
+    """``model`` with a last stage that turns its score into ``fraud_probability``.
+
+    An isotonic regression of the labels of ``labelled`` on their scores: a higher score never gets a lower
+    probability. Rows of one score count as one, so no more are fitted than there are scores.
+    """
+    scores = score_transactions(model, labelled_rows(labelled)).groupBy("fraud_score")
+    shares = scores.agg(F.avg(F.col(LABEL).cast("double")).alias("share"), F.count("*").cast("double").alias("rows"))
+    regression = IsotonicRegression(featuresCol="fraud_score", labelCol="share", weightCol="rows", predictionCol="fraud_probability")
+    stage = regression.fit(shares).setFeaturesCol("probability").setFeatureIndex(1)
+    return PipelineModel([*model.stages, stage])
+
+
 def classification_report(df: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
     """Per-class precision, recall, F1 and support, accuracy, macro and weighted averages.
 

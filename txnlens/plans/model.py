@@ -69,8 +69,8 @@ class TrainingRun:
 
     @property
     def categories(self) -> list[str]:
-        """The transaction types of the history, gathered only when asked for."""
-        return ml.category_list(self.history)
+        """The transaction types that the model knows."""
+        return ml.model_categories(self.model)
 
 
 def training_job(
@@ -83,7 +83,7 @@ def training_job(
 ) -> TrainingRun:
     """Encode, split, fit, report and save (replacing any earlier model at ``model_path``)."""
     rows = ml.labelled_rows(labelled_history)
-    categories = ml.category_list(labelled_history) if include_indicators else []
+    categories = ml.category_list(labelled_history)
     split = ml.train_test_split(rows, seed=seed)
     train = split.where(F.col("split") == "train").drop("split")
     test = split.where(F.col("split") == "test").drop("split")
@@ -168,6 +168,21 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return ml.score_transactions(run.model, staged(spark, data_dir)).select("transaction_id", "fraud_score", "prediction")
 
 
+def fraud_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely is each stored transaction to be a fraud?
+
+    The model learns from the history. Half of the labelled store, chosen by a hash of the id, calibrates its
+    scores (``label_used``); over the other half the probabilities add up to about as many frauds as there are. The model
+    is saved with its calibration, and the saved one is applied.
+    """
+    rows = staged(spark, data_dir)
+    used = F.col(ml.LABEL).isNotNull() & F.col("amount").isNotNull() & (ml.split_label(test_share=0.5) == "train")
+    path = f"{run_dir(spark, 'calibrated')}/fraud_model"
+    ml.calibrated(fitted_on_history(spark, data_dir).model, rows.where(used)).save(path)
+    scored = PipelineModel.load(path).transform(rows.withColumn("label_used", used))
+    return scored.select("transaction_id", F.when(F.col("amount").isNotNull(), F.col("fraud_probability")).alias("fraud_probability"), "label_used")
+
+
 def threshold_tradeoff(spark: SparkSession, data_dir: str, thresholds: list[Decimal] | None = None) -> DataFrame:
     """Alerts and frauds caught in the labelled store at each score threshold, by default 0.05 to 0.95."""
     thresholds = thresholds or [Decimal(5 * i) / 100 for i in range(1, 20)]

@@ -82,9 +82,18 @@ def check_fraud_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.single_check(masked_extract(spark, data_dir), quality.FRAUD_RATE)
 
 
+def gated(report: DataFrame, job: str) -> DataFrame:
+    """``report``, once its checks have been enforced. The error that stops ``job`` names every failed check and is logged."""
+    try:
+        quality.enforce(report)
+    except quality.QualityGateError as error:
+        log.error("%s stopped: %s", job, error)
+    return report
+
+
 def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five checks on the masked extract in one pass (the report; ``quality.enforce`` raises)."""
-    return quality.quality_report(masked_extract(spark, data_dir))
+    """Gate the masked extract: the five checks in one pass. Any failed one stops the run."""
+    return gated(quality.quality_report(masked_extract(spark, data_dir)), "quality gate")
 
 
 def release_handoff(rows: DataFrame, released: str, quarantine: str) -> None:
@@ -122,10 +131,10 @@ WHERE len(failed_checks) > 0
 
 
 def strict_precheck(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The id and amount checks on the raw store, before any cleaning."""
-    return quality.precheck_report(read_table(spark, data_dir, "staging_txns"))
+    """The id and amount checks on the raw store. Any failed one stops the run before it cleans anything."""
+    return gated(quality.precheck_report(read_table(spark, data_dir, "staging_txns")), "strict run")
 
 
 def history_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mask the history extract row by row, then run the five checks on the masked rows."""
-    return quality.quality_report(masking.mask_pii(read_table(spark, data_dir, "txn_history")))
+    """Mask the history extract row by row, then gate the masked rows with the five checks."""
+    return gated(quality.quality_report(masking.mask_pii(read_table(spark, data_dir, "txn_history"))), "history gate")

@@ -144,7 +144,7 @@ def insert_ignore(spark: SparkSession, data_dir: str, commit_time: dt.datetime |
     store = KeyedStore(spark, run_dir(spark, "staging"), STAGING_COLUMNS, staged(spark, data_dir))
     at = commit_time or dt.datetime.now(dt.timezone.utc)
     batch = events.accepted_events(messages(spark, data_dir))
-    rows = events.rows_to_store(batch, store.keys(excluding_batch=batch_id), F.lit(at))
+    rows = events.rows_to_store(batch, store.read(excluding_batch=batch_id), F.lit(at))
     store.commit(rows, batch_id)
     return store.read()
 

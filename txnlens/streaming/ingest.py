@@ -16,9 +16,8 @@ stored ids ignores that folder. A batch that is replayed after its commit leaves
 store as it is: nothing is stored twice or stamped anew. The streaming
 checkpoint makes a restart resume after the last committed batch.
 
-Scale note: the stored-id check reads the key column of the store once per
-micro-batch (a pruned, single-column scan). Repeats within the batch are reduced first, and
-where the batch's ids are small, Spark broadcasts them and does not shuffle the store.
+Scale note: repeats within the batch are reduced first. Stored ids are looked up in an index
+(see ``key_index``), of which a micro-batch reads only the buckets that its ids fall into.
 """
 
 from __future__ import annotations
@@ -74,15 +73,6 @@ class IngestSink:
         self.downstream = downstream or []
         self.strict = strict
 
-    def _unstored(self, arrivals: DataFrame, stored: DataFrame | None) -> DataFrame:
-        """First arrivals whose id is not stored.
-
-        The store's keys are first cut down to those of the batch, so only ids found in both are taken off.
-        """
-        if stored is None:
-            return arrivals
-        return new_rows_only(arrivals, stored.join(arrivals.select("transaction_id"), "transaction_id", "left_semi"))
-
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         position = log_position(batch)
         cached = decoded = decode_events(batch.select(*position, "value"), keep=position).persist()
@@ -107,8 +97,8 @@ class IngestSink:
             else:
                 rejected.write.format("noop").mode("overwrite").save()
             accepted = decoded.where("decoded").select(*BASE_COLUMNS, *position)
-            stored = self.store.keys(excluding_batch=batch_id)
-            new_rows = self._unstored(first_arrivals(accepted), stored)
+            arrivals = first_arrivals(accepted)
+            new_rows = new_rows_only(arrivals, self.store.stored_keys(arrivals, before_batch=batch_id))
             if self.stamp:
                 at = self.clock(batch_id)
                 new_rows = new_rows.withColumn("ingested_at", F.lit(at).cast("timestamp"))

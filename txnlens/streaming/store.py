@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens.streaming.key_index import BEFORE, KeyIndex
+
 
 class BatchFolders:
     """Folders ``batch_id=N`` under one root, written once per micro-batch."""
@@ -44,11 +46,12 @@ class BatchFolders:
 class KeyedStore:
     """Rows keyed by ``key``: a base table plus committed batches.
 
-    ``columns`` fixes the stored columns and their order.
+    ``columns`` fixes the stored columns and their order. An index of the keys lies beside the batches.
     """
 
     def __init__(self, spark: SparkSession, root: str, columns: list[str], base: DataFrame | None = None, key: str = "transaction_id"):
         self.spark = spark
+        self.index = KeyIndex(spark, f"{root.rstrip('/')}-keys", key)
         self.batches = BatchFolders(spark, root)
         self.columns = columns
         self.base = base.select(*columns) if base is not None else None
@@ -71,9 +74,19 @@ class KeyedStore:
             out = out.unionByName(p)
         return out
 
-    def keys(self, excluding_batch: int | None = None) -> DataFrame | None:
-        stored = self.read(excluding_batch)
-        return None if stored is None else stored.select(self.key)
+    def stored_keys(self, rows: DataFrame, before_batch: int) -> DataFrame:
+        """Keys of ``rows`` that the base table or a batch before ``before_batch`` has, from the index.
+
+        Batches that are not indexed yet are added first.
+        """
+        last = max((run.last for run in self.index.runs()), default=BEFORE - 1)
+        if last < BEFORE and self.base is not None:
+            self.index.add(self.base.where(F.col(self.key).isNotNull()), BEFORE, BEFORE)
+        for batch_id in self.batches.ids():
+            if last < batch_id < before_batch:
+                self.index.add(self.batches.read_one(batch_id), batch_id, batch_id)
+        self.index.merge()
+        return self.index.stored(rows)
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         self.batches.write(rows.select(*self.columns), batch_id)

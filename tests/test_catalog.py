@@ -21,6 +21,23 @@ def test_staging_table_is_created_once(spark, tmp_path):
     assert spark.table(name).count() == 1
 
 
+def test_store_is_read_back_from_the_catalog(spark, sf0001):
+    from txnlens.sources.catalog import staging_in_catalog
+    from txnlens.sources.tables import read_table
+
+    stored = read_table(spark, sf0001, "staging_txns")
+    for _ in range(2):  # the second run finds the namespace of the first and leaves it alone
+        table = staging_in_catalog(spark, sf0001)
+        assert table.dtypes == stored.dtypes
+        assert table.exceptAll(stored).count() == stored.exceptAll(table).count() == 0
+
+
+def test_missing_commit_time_is_the_time_of_insertion(spark, tmp_path):
+    name = ensure_staging(spark, namespace="staging_defaults", location=str(tmp_path / "raw"))
+    spark.sql(f"INSERT INTO {name} (transaction_id) VALUES ('t1')")
+    assert spark.table(name).first().ingested_at is not None
+
+
 def test_shuffle_width_follows_the_input():
     from txnlens.session import MIB, recommended_conf
 

@@ -2,8 +2,8 @@
 
 The job reads the store once. ``clean_transactions`` is written first, and
 ``merchant_risk`` is aggregated from the files just written, so both tables
-come from the same snapshot and the cleaning is never computed twice. Row
-counts are observations on the writes themselves.
+come from the same snapshot and the cleaning is never computed twice. Readers get
+both as one version (see ``sources.versions``). Row counts are observations on the writes themselves.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from txnlens.operators import aggregates, cleaning, enrichment
 from txnlens.plans import sqltext
 from txnlens.sources.tables import read_table
+from txnlens.sources.versions import VersionedTables
 from txnlens.workspace import run_dir
 
 log = logging.getLogger(__name__)
@@ -51,9 +52,10 @@ class EtlRun:
 
 
 def etl_publish(spark: SparkSession, raw: DataFrame, out_dir: str, top: int = 10) -> EtlRun:
-    """Replace ``out_dir/clean_transactions`` and ``out_dir/merchant_risk`` from ``raw``."""
-    clean_path = f"{out_dir.rstrip('/')}/clean_transactions"
-    risk_path = f"{out_dir.rstrip('/')}/merchant_risk"
+    """Publish ``clean_transactions`` and ``merchant_risk`` of ``raw`` as the next version of the tables under ``out_dir``."""
+    tables = VersionedTables(spark, out_dir)
+    version = tables.begin()
+    clean_path, risk_path = tables.path(version, "clean_transactions"), tables.path(version, "merchant_risk")
     read_obs, clean_obs, risk_obs = Observation("raw_read"), Observation("clean_written"), Observation("risk_written")
 
     counted = raw.observe(read_obs, F.count(F.lit(1)).alias("rows"))
@@ -63,6 +65,7 @@ def etl_publish(spark: SparkSession, raw: DataFrame, out_dir: str, top: int = 10
     published = spark.read.parquet(clean_path)
     risk = aggregates.merchant_fraud_rates(published)
     risk.observe(risk_obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(risk_path)
+    tables.publish(version)
 
     top_rows = aggregates.top_risky_merchants(spark.read.parquet(risk_path), top).collect()
     run = EtlRun(

@@ -7,9 +7,13 @@ any configured catalog, such as a JDBC catalog registered with
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import uuid
 
+from pyspark.sql import DataFrame, SparkSession
+
+from txnlens.schema import STAGING_COLUMNS
 from txnlens.sources.jdbc import STAGING_DDL_COLUMNS
+from txnlens.sources.tables import read_table
 
 
 def _quote(name: str) -> str:
@@ -44,10 +48,24 @@ def ensure_staging(
     """Create the staging namespace and table if absent; returns the table's full name.
 
     In the session catalog the table is a Parquet table at ``location``; in a
-    JDBC catalog it is created in the database (no USING clause).
+    JDBC catalog it is created in the database (no USING clause). A row inserted without ``ingested_at`` gets
+    the time of its insertion.
     """
     prefix = f"{catalog}." if catalog else ""
     ensure_namespace(spark, f"{prefix}{namespace}", None if catalog else (f"{location}/_namespace" if location else None))
     full = f"{prefix}{namespace}.{table}"
-    ensure_table(spark, full, STAGING_DDL_COLUMNS, location=None if catalog else location, using=None if catalog else "parquet")
+    columns = STAGING_DDL_COLUMNS if catalog else f"{STAGING_DDL_COLUMNS} DEFAULT current_timestamp()"
+    ensure_table(spark, full, columns, location=None if catalog else location, using=None if catalog else "parquet")
     return full
+
+
+def staging_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Set up the staging table, load the store into it, set it up once more and read it back by name.
+
+    Where an earlier run has left a ``staging`` namespace, that one is not touched and a namespace of its own is used.
+    """
+    namespace = f"staging_{uuid.uuid4().hex[:12]}" if spark.catalog.databaseExists("staging") else "staging"
+    name = ensure_staging(spark, namespace)
+    read_table(spark, data_dir, "staging_txns").select(*STAGING_COLUMNS).write.insertInto(name)
+    ensure_staging(spark, namespace)
+    return spark.table(name)

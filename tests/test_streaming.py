@@ -197,3 +197,16 @@ def test_merchant_rates_resume_after_a_restart(spark, tmp_path):
     run_ingest(read_messages_stream(spark, str(log_dir), max_files_per_trigger=1), sink, f"{tmp_path}/ck").awaitTermination()
     rates = {r.merchant: (r.total_transactions, r.fraud_count) for r in resumed.read().collect()}
     assert rates == {"M1": (4, 1), "M2": (1, 1)}
+
+
+def test_ingest_creates_the_staging_table_once(spark, tmp_path):
+    batch = lambda rows: spark.createDataFrame([(o, T0, v) for o, v in rows], "log_offset bigint, publish_ts timestamp, value string")
+    ids = lambda: sorted(r.transaction_id for r in spark.table("staging_run.raw_transactions").collect())
+    for batch_id, rows in enumerate(FILES[:2]):  # the second store is that of a restarted run
+        store = staging_store(spark, f"{tmp_path}/store", base_store(spark), "staging_run")
+        assert ids() == [[], ["t1", "t2"]][batch_id]
+        IngestSink(spark, store, clock=clock)(batch(rows), batch_id)
+    assert ids() == ["t1", "t2", "t3"]
+    spark.sql("DROP TABLE staging_run.raw_transactions")  # as in a new session, whose catalog knows nothing yet
+    staging_store(spark, f"{tmp_path}/store", base_store(spark), "staging_run")
+    assert ids() == ["t1", "t2", "t3"]

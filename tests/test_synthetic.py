@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -16,6 +17,7 @@ def test_same_rows_whatever_the_partitioning(spark):
     a = synthesize_transactions(spark, 2000, now=NOW, num_partitions=1)
     b = synthesize_transactions(spark, 2000, now=NOW, num_partitions=7)
     assert a.columns == BASE_COLUMNS
+    assert {uuid.UUID(r.transaction_id).version for r in a.collect()} == {4}
     assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 
 

@@ -68,8 +68,10 @@ def synthesize_transactions(
     now = now or dt.datetime.now(dt.timezone.utc)
     rows = spark.range(0, n, numPartitions=num_partitions) if num_partitions else spark.range(0, n)
     h = _hex(seed, "uuid")
+    # A version-4 UUID: the third part begins with 4, the fourth with 8, 9, a or b.
+    variant = F.translate(F.substring(h, 17, 1), "0123456789abcdef", "89ab89ab89ab89ab")
     tid = F.concat_ws(
-        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.substring(h, 13, 4), F.substring(h, 17, 4), F.substring(h, 21, 12)
+        "-", F.substring(h, 1, 8), F.substring(h, 9, 4), F.concat(F.lit("4"), F.substring(h, 14, 3)), F.concat(variant, F.substring(h, 18, 3)), F.substring(h, 21, 12)
     )
     cents = F.floor(_uniform(seed, "amount") * ((p["max_amount"] - 1) * 100 + 1)) + 100
     amount = (cents / 100).cast(AMOUNT_TYPE)

@@ -44,9 +44,12 @@ def ensure_staging(
     table: str = "raw_transactions",
     catalog: str | None = None,
     location: str | None = None,
+    batches: bool = False,
 ) -> str:
     """Create the staging namespace and table if absent; returns the table's full name.
 
+    With ``batches`` the table is made of the folders ``batch_id=N`` at ``location``; see ``add_batches``.
+
     In the session catalog the table is a Parquet table at ``location``; in a
     JDBC catalog it is created in the database (no USING clause). A row inserted without ``ingested_at`` gets
     the time of its insertion.
@@ -55,10 +58,20 @@ def ensure_staging(
     ensure_namespace(spark, f"{prefix}{namespace}", None if catalog else (f"{location}/_namespace" if location else None))
     full = f"{prefix}{namespace}.{table}"
     columns = STAGING_DDL_COLUMNS if catalog else f"{STAGING_DDL_COLUMNS} DEFAULT current_timestamp()"
-    ensure_table(spark, full, columns, location=None if catalog else location, using=None if catalog else "parquet")
+    if batches:
+        columns += ", batch_id BIGINT"
+    using = "parquet PARTITIONED BY (batch_id)" if batches else "parquet"
+    ensure_table(spark, full, columns, location=None if catalog else location, using=None if catalog else using)
     return full
 
 
+def add_batches(spark: SparkSession, name: str, batch_ids: list[int]) -> None:
+    """Show the rows of committed batches in table ``name``. Batches that it has already stay as they are."""
+    if batch_ids:
+        parts = " ".join(f"PARTITION (batch_id = {batch_id})" for batch_id in batch_ids)
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {parts}")
+
+
 def staging_in_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the staging table, load the store into it, set it up once more and read it back by name.
 

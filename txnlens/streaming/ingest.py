@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from txnlens.operators.events import decode_events, first_arrivals, log_position, new_rows_only
 from txnlens.schema import BASE_COLUMNS, STAGING_COLUMNS
+from txnlens.sources.catalog import ensure_staging
 from txnlens.streaming.store import BatchFolders, KeyedStore
 
 Clock = Callable[[int], dt.datetime]
@@ -148,9 +149,13 @@ def run_ingest(
     return writer.start()
 
 
-def staging_store(spark: SparkSession, root: str, base: DataFrame | None) -> KeyedStore:
-    """The staging store: ten staging columns keyed by transaction_id."""
-    return KeyedStore(spark, root, STAGING_COLUMNS, base)
+def staging_store(spark: SparkSession, root: str, base: DataFrame | None, namespace: str | None = None) -> KeyedStore:
+    """The staging store: ten staging columns keyed by transaction_id.
+
+    With a ``namespace``, its table ``raw_transactions`` is created if absent and shows what the stream has stored.
+    """
+    table = ensure_staging(spark, namespace, location=root, batches=True) if namespace else None
+    return KeyedStore(spark, root, STAGING_COLUMNS, base, table=table)
 
 
 def dedup_store(spark: SparkSession, root: str) -> KeyedStore:

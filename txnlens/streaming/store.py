@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from txnlens.sources.catalog import add_batches
 from txnlens.streaming.key_index import BEFORE, KeyIndex
 
 
@@ -47,15 +48,20 @@ class KeyedStore:
     """Rows keyed by ``key``: a base table plus committed batches.
 
     ``columns`` fixes the stored columns and their order. An index of the keys lies beside the batches.
+    Committed batches also appear in the catalog's table ``table``, if one is named; batches that a stopped
+    run committed but did not add come first.
     """
 
-    def __init__(self, spark: SparkSession, root: str, columns: list[str], base: DataFrame | None = None, key: str = "transaction_id"):
+    def __init__(self, spark: SparkSession, root: str, columns: list[str], base: DataFrame | None = None, key: str = "transaction_id", table: str | None = None):
         self.spark = spark
+        self.table = table
         self.index = KeyIndex(spark, f"{root.rstrip('/')}-keys", key)
         self.batches = BatchFolders(spark, root)
         self.columns = columns
         self.base = base.select(*columns) if base is not None else None
         self.key = key
+        if table:
+            add_batches(spark, table, self.batches.ids())
 
     def read(self, excluding_batch: int | None = None) -> DataFrame | None:
         """Everything stored; optionally without one batch's own folder."""
@@ -90,3 +96,5 @@ class KeyedStore:
 
     def commit(self, rows: DataFrame, batch_id: int) -> None:
         self.batches.write(rows.select(*self.columns), batch_id)
+        if self.table:
+            add_batches(self.spark, self.table, [batch_id])

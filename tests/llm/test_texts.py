@@ -84,6 +84,11 @@ def test_license_templates():
         ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.", "cc-by-nd"),
         ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.", "cc-by-nc"),
         ("distributed under the terms of the Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License", "lgpl-2.1"),
+        ("you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License", "agpl-3.0"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2.0"),
+        ("// SPDX-License-Identifier: MIT", "mit-notice"),
+        ("This text is licensed under CC BY-SA 4.0.", "cc-by-sa"),
     ],
 )
 def test_published_notices(notice, label):
@@ -92,6 +97,65 @@ def test_published_notices(notice, label):
     assert {x for m in begins.finditer(text) for x in automaton.accepted(text, m.start())} == {label}
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM,
+OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE
+SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+%s
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE
+FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL
+DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR
+SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER
+CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY,
+OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE
+OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used
+   to endorse or promote products derived from this software without specific prior written permission."""
+
+
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        (MIT, {"mit-notice"}),
+        (BSD % "", {"bsd-2-clause"}),
+        (BSD % NAMES, {"bsd-3-clause"}),
+        # Made-up changes of the conditions: none of these is the published license any more.
+        (MIT.replace("without restriction", "without restriction, except that commercial use is forbidden"), set()),
+        (MIT.replace("shall be included", "need not be included"), set()),
+        ((BSD % "").replace("provided that the following conditions are met", "for evaluation only"), set()),
+        ((BSD % "3. Commercial use needs a contract."), set()),
+    ],
+)
+def test_license_texts_need_all_their_conditions(text, labels):
+    automaton, begins = licenses.compile_templates(licenses.NOTICES)
+    data = text.lower().encode()
+    assert {x for m in begins.finditer(data) for x in automaton.accepted(data, m.start())} == labels
+
+
 def test_language_is_learnt_and_odd_texts_are_undetermined(spark):
     words = {"aa": ["that", "with", "thing"], "bb": ["että", "kään", "jöki"]}
     choose = random.Random(3)

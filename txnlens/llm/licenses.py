@@ -31,19 +31,77 @@ CREATIVE_COMMONS = (
     ("cc-by-nd", "attribution no derivative works"),
     ("cc-by-nc", "attribution noncommercial [sharealike] [share alike] [noderivatives] [noderivs] [no derivative works]"),
 )
-GPL_HEADER = "redistribute [it] and or modify [it] under the terms [and conditions] of the [gnu] general public license [as published by the free software foundation] [either]"
+GPL_HEADER = "redistribute [it] and or modify [it] under the terms [and conditions] of the [gnu] {kind}general public license [as published by the free software foundation] [either]"
+
+#: Whole license texts. Names, clause numbers and a few common variants are free; every condition must be there.
+MIT_TEXT = """
+    permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] [the software]
+    to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense
+    and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions
+    the above copyright notice and this permission notice [including the next paragraph] shall be included in all copies or substantial portions of the software
+    the software is provided as is without warranty of any kind express or implied including but not limited to the warranties of merchantability
+    fitness for a particular purpose and noninfringement in no event shall {12} be liable for any claim damages or other liability
+    whether in an action of contract tort or otherwise arising from out of or in connection with the software or the use or other dealings in the software
+"""
+BSD_CONDITIONS = """
+    redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met
+    [1] redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer
+    [2] redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer
+    in the documentation and or other materials provided with the distribution
+"""
+BSD_NAMES = """
+    [3] neither the name of {12} nor the names of [its] [other] contributors may be used to endorse or promote products derived from this software
+    without specific prior written permission
+"""
+BSD_DISCLAIMER = """
+    this software is provided by {12} as is and any express or implied warranties including but not limited to the implied warranties of merchantability
+    and fitness for a particular purpose are disclaimed in no event shall {12} be liable for any direct indirect incidental special exemplary
+    or consequential damages including but not limited to procurement of substitute goods or services loss of use data or profits or business interruption
+    however caused and on any theory of liability whether in contract strict liability or tort including negligence or otherwise arising in any way
+    out of the use of this software even if advised of the possibility of such damage
+"""
+ISC_TEXT = """
+    permission to use copy modify and [or] distribute this software for any purpose with or without fee is hereby granted
+    provided that the above copyright notice and this permission notice appear in all copies
+    the software is provided as is and {12} disclaims all warranties with regard to this software including all implied warranties of merchantability and fitness
+    in no event shall {12} be liable for any special direct indirect or consequential damages or any damages whatsoever resulting from loss of use data or profits
+    whether in an action of contract negligence or other tortious action arising out of or in connection with the use or performance of this software
+"""
 
-#: Label and wording of full notices. Each begins with a mandatory word.
+#: Labels by the identifier that source files give after "SPDX-License-Identifier:".
+SPDX = {
+    "mit": "mit-notice",
+    "apache 2 0": "apache-2.0",
+    "gpl 2 0": "gpl-2.0",
+    "gpl 3 0": "gpl-3.0",
+    "lgpl 2 1": "lgpl-2.1",
+    "lgpl 3 0": "lgpl-3.0",
+    "agpl 3 0": "agpl-3.0",
+    "mpl 2 0": "mpl-2.0",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
+    "isc": "isc",
+    "cc by 4 0": "cc-by",
+    "cc by sa 4 0": "cc-by-sa",
+}
+
+#: Label and wording of notices: license texts, the headers and short forms that stand for them. Each begins with a mandatory word.
 NOTICES = (
     ("mit-notice", "released under the [terms of the] mit license"),
-    ("mit-notice", "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] {3} to deal in the software without restriction"),
+    ("mit-notice", MIT_TEXT),
     ("apache-2.0", "licensed under the [terms of the] apache license [version] 2 0"),
     ("gpl-3.0", "licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version 3 [of the license]"),
     ("gpl-2.0", "licensed under the [terms of the] [gnu] general public license [as published by the free software foundation] [either] version 2 [of the license]"),
-    ("gpl-3.0", f"{GPL_HEADER} version 3"),
-    ("gpl-2.0", f"{GPL_HEADER} version 2"),
-    ("bsd", "redistribution and use in source and binary forms with or without modification are permitted [provided that the following conditions are met]"),
+    *((f"{name}-{version}.0", f"{GPL_HEADER.format(kind=kind)} version {version}") for name, kind, version in (("gpl", "", 2), ("gpl", "", 3), ("lgpl", "lesser ", 3), ("agpl", "affero ", 3))),
+    ("lgpl-2.1", f"{GPL_HEADER.format(kind='lesser ')} version 2 1"),
+    ("mpl-2.0", "subject to the terms of the mozilla public license v 2 0"),
+    ("bsd-2-clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("bsd-3-clause", BSD_CONDITIONS + BSD_NAMES + BSD_DISCLAIMER),
+    ("isc", ISC_TEXT),
+    *((label, f"spdx license identifier {name}") for name, label in SPDX.items()),
     ("cc-by", "licensed under [a] [the] [creative commons] [cc] [attribution] by 4 0"),
+    ("cc-by-sa", "licensed under [a] [the] [creative commons] [cc] by sa 4 0"),
+    ("cc-by-nd", "licensed under [a] [the] [creative commons] [cc] by nd 4 0"),
     ("cc-by-nc", "licensed under [a] [the] [creative commons] [cc] by nc [sa] [nd] 4 0"),
     *((label, f"under [the terms of] [a] [the] creative commons {name} {version}") for label, name in CREATIVE_COMMONS for version in ("4 0", "3 0", "2 5", "2 0", "1 0")),
     ("rights-reserved", "copyright {6} all rights reserved"),

@@ -59,15 +59,17 @@ def test_first_arrival_limit_runs_before_the_shuffle(spark, sf001):
     assert text.count("WindowGroupLimit (") == 2
 
 
-def test_small_batches_do_not_shuffle_the_store(spark, sf001, tmp_path):
-    from txnlens.streaming.ingest import IngestSink, staging_store
+def test_stored_ids_come_from_pruned_buckets_of_the_index(spark, sf001, tmp_path):
+    from txnlens.streaming.ingest import staging_store
 
     store = staging_store(spark, str(tmp_path / "store"), read_table(spark, sf001, "staging_txns"))
     accepted = events.accepted_events(read_table(spark, sf001, "txn_messages"))
-    left = IngestSink(spark, store)._unstored(events.first_arrivals(accepted), store.keys())
+    arrivals = events.first_arrivals(accepted)
+    left = events.new_rows_only(arrivals, store.stored_keys(arrivals, before_batch=0))
     text = formatted(left)
-    assert "ResolvedHint" not in text and "hint" not in text.lower()
-    expected = events.first_arrivals(events.new_rows_only(accepted, store.keys()))
+    assert re.search(r"PartitionFilters: \[.*bucket", text) and "hint" not in text.lower()
+    assert "merchant" not in text.split("store-keys")[1].split("ReadSchema")[1].splitlines()[0]
+    expected = events.first_arrivals(events.new_rows_only(accepted, store.read()))
     assert sorted(r.log_offset for r in left.collect()) == sorted(r.log_offset for r in expected.collect())
 
 

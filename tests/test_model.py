@@ -104,3 +104,17 @@ def test_probabilities_match_the_share_of_frauds(spark, trained, sf001):
     share, mean, low, high = unseen.agg(F.avg("is_fraud"), F.avg("fraud_probability"), F.min("fraud_probability"), F.max("fraud_probability")).first()
     assert abs(share - mean) < 0.02 and 0 <= low < share < high <= 1
     assert ml.area_under_roc(unseen, "fraud_probability") > 0.6
+
+
+def test_a_longer_history_fits_no_more_rows_than_there_are_levels(spark):
+    x = ml._input_name("amount")
+    rows = lambda n: spark.range(n).select((F.pmod(F.xxhash64("id"), F.lit(10**9)) / 100).alias(x), (F.col("id") % 7 == 0).cast("double").alias("_label"), (1.0 + F.col("id") % 2).alias(ml.WEIGHT))
+    for n in (2_000, 20_000):
+        all_rows = rows(n)
+        few = ml.levelled_rows(ml.collapsed_rows(all_rows, ["amount"]), all_rows, ["amount"], levels=100)
+        assert few.select(x).distinct().count() == 100 and few.count() <= 200
+        by_label = lambda df: {r[0]: r[1] for r in df.groupBy("_label").agg(F.sum(ml.WEIGHT)).collect()}
+        assert by_label(few) == by_label(all_rows)
+        assert few.select(x).exceptAll(all_rows.select(x).union(all_rows.select(x))).count() == 0
+        heaviest = few.groupBy(x).agg(F.sum(ml.WEIGHT).alias("w")).agg(F.max("w")).first()[0]
+        assert heaviest < 3 * 1.5 * n / 100

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from threading import Barrier
+from types import SimpleNamespace
+
 import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from txnlens.operators import ml
+from txnlens.plans import model as plans
 from txnlens.plans.model import training_job
 from txnlens.sources.tables import read_table, table_glob, read_messages_stream
 from txnlens.streaming import rowwise
@@ -118,3 +122,12 @@ def test_a_longer_history_fits_no_more_rows_than_there_are_levels(spark):
         assert few.select(x).exceptAll(all_rows.select(x).union(all_rows.select(x))).count() == 0
         heaviest = few.groupBy(x).agg(F.sum(ml.WEIGHT).alias("w")).agg(F.max("w")).first()[0]
         assert heaviest < 3 * 1.5 * n / 100
+
+
+def test_both_models_are_trained_at_the_same_time(spark, sf0001, monkeypatch):
+    together = Barrier(2, timeout=20)
+    model = SimpleNamespace(save=lambda path: None)
+    monkeypatch.setattr(plans, "training_job", lambda *args, **settings: together.wait() in (0, 1) and SimpleNamespace(model=model))
+    monkeypatch.setattr(plans, "promote_if_better", lambda spark, candidate, path: candidate.model)
+    monkeypatch.setattr(plans, "_FITTED", {})
+    assert plans.store_retraining(spark, sf0001) is model

@@ -8,7 +8,8 @@ import pytest
 from tests.test_streaming import body
 from txnlens.plans.streams import live_account_volume, stream_first_arrivals
 from txnlens.sources.tables import read_messages_stream
-from txnlens.streaming.keyed_state import SETTINGS, WEEK, trailing_volume
+from txnlens.streaming import keyed_state
+from txnlens.streaming.keyed_state import SETTINGS, WEEK, on_own_stretch, trailing_volume
 
 # Made-up messages. The first part holds a repeat that comes before its original in the file.
 PARTS = [
@@ -55,3 +56,28 @@ def test_trailing_volume_equals_brute_force(sizes):
         seen = (times[: i + 1] <= times[i]) & (times[: i + 1] > times[i] - WEEK)
         assert got == (seen.sum(), cents[: i + 1][seen].sum())
     assert len(found) == 1300 and (np.diff(stored[0]) >= 0).all()
+
+
+def test_accounts_of_one_group_do_not_mix():
+    known, stored, events, found = [], (np.zeros(0, np.int64),) * 2, [], []
+    rng = np.random.default_rng(6)
+    for names in (["a", "b", "A"], ["c\0", "b", "c", "a"]):
+        accounts = rng.choice(np.array(names, object), 700)
+        times, cents = (9 * 4 + rng.integers(0, 8, 700)) * (WEEK // 4), rng.integers(1, 10**6, 700)
+        counts, sums, *stored = trailing_volume(on_own_stretch(accounts, times, 10, known), cents, *stored)
+        events += zip(accounts, times.tolist(), cents.tolist())
+        found += zip(counts.tolist(), sums.tolist())
+    assert sorted(known) == ["A", "a", "b", "c", "c\0"]
+    for i, (account, time, _) in enumerate(events):
+        seen = [c for a, t, c in events[: i + 1] if a == account and time - WEEK < t <= time]
+        assert found[i] == (len(seen), sum(seen))
+
+
+def test_many_accounts_share_few_groups(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_state, "ACCOUNT_GROUPS", 2)
+    # Made-up messages of 60 accounts, two of each in the same week.
+    part = [(i, body(f"t{i}", account_number=f"account {i % 60}")) for i in range(120)]
+    *_, rows = runs(spark, live_account_volume, tmp_path, [part[:70], part[70:]])
+    assert {r.log_offset: r.txn_count_7d for r in rows} == {i: 1 + i // 60 for i in range(120)}
+    state = spark.read.format("statestore").option("operatorId", 0).load(f"{tmp_path}/run/checkpoint")
+    assert state.count() <= 2 * 2

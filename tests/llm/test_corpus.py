@@ -75,6 +75,20 @@ def test_first_occurrence_can_stay(spark):
     assert left == {0: "same\nown 0", **{i: f"own {i}" for i in range(1, 12)}}
 
 
+def test_lines_are_hashed_in_one_pass(spark):
+    passed = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame([(i, f"same\nown {i}") for i in range(20)], "doc_id long, text string")
+    left = line_dedup.drop_repeated_lines(docs.mapInArrow(count, docs.schema)).collect()
+    assert sorted((r.doc_id, r.text) for r in left) == [(i, f"own {i}") for i in range(20)]
+    assert passed.value == 2 * 20  # once for the hashes and once for the texts that are returned
+
+
 def test_contamination_equals_window_search(spark, rows, docs):
     items = [(1, " ".join(rows[3][1].split()[:20])), (2, " ".join(rows[3][1].split()[:14])), (3, "Two, words!"), (4, None), (5, "unseen " * 20), (None, "changed")]
     words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").lower().replace("é", "É"))

@@ -1,6 +1,7 @@
 """Drop lines that many documents repeat: menus, notices, templates.
 
-The operator decides about lines without moving text. Each line becomes a hash; hashes are
+The operator decides about lines without moving text. Each line becomes a hash, stored
+once in the session's shared folder; hashes are
 partitioned by range and sorted by document and position, so the first
 occurrence in each document is met in one pass and documents are counted as they
 stream by. The result is one keep bitmap per document, run-length coded.
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from txnlens.llm.columns import ASCII_SPACE, ascii_lower, row_key
+from txnlens.llm.storage import stored
 from txnlens.sources.tables import read_table
 
 
@@ -25,9 +27,12 @@ def hashed_lines(docs: DataFrame, min_chars: int) -> DataFrame:
 
     Lines that differ only in outer white space or in the case of A-Z are equal.
     """
-    key = ascii_lower(F.btrim("text_line", F.lit(ASCII_SPACE)))
-    lines = docs.select(row_key().alias("row"), F.posexplode(lines_of()).alias("at", "text_line")).select("row", "at", key.alias("key"))
-    return lines.where(F.char_length("key") >= min_chars).select("row", "at", F.struct(F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b")).alias("line"))
+    # The row key hashes the whole text, so it is made before the lines part: once for each document, not for each line.
+    texts = docs.select(row_key().alias("row"), "text")
+    trimmed = F.btrim("text_line", F.lit(ASCII_SPACE))
+    lines = texts.select("row", F.posexplode(lines_of()).alias("at", "text_line")).where(F.char_length(trimmed) >= min_chars)
+    keyed = lines.select("row", "at", ascii_lower(trimmed).alias("key"))
+    return keyed.select("row", "at", F.struct(F.xxhash64("key").alias("a"), F.xxhash64(F.lit(1), "key").alias("b")).alias("line"))
 
 
 def repeated_lines(lines: DataFrame, min_docs: int, shares: int) -> DataFrame:
@@ -61,7 +66,7 @@ def line_bitmaps(docs: DataFrame, min_docs: int = 10, min_chars: int = 1, keep_f
     A line goes from every document if at least ``min_docs`` documents have it; with
     ``keep_first`` its first occurrence by id and position stays. Rows equal in id and text count as one document.
     """
-    lines = hashed_lines(docs, min_chars)
+    lines = stored(hashed_lines(docs, min_chars), "line-hashes")
     doomed = lines.join(repeated_lines(lines, min_docs, shares), "line")
     if keep_first:
         doomed = doomed.where(F.struct("row", "at") != F.col("first"))
